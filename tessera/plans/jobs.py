@@ -9,14 +9,16 @@ the input folder so that several data sets never overwrite each other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
-from tessera.plans import gold, quality, reports
+from tessera.plans import gold, incremental, quality, reports
 from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
-from tessera.plans.schema import CLEAN_COLUMNS
+from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
 from tessera.session import dataset_tag, scratch_folder
 from tessera.sources.tables import DEFAULT_DATABASES, Warehouse, table_detail
 
@@ -311,3 +313,47 @@ def market_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     flat = refresh_gold(silver, wh)["sales_flat"]
     return refresh_market_reports(flat, wh)
 
+
+
+# ------------------------------------------------------------------ history
+
+AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+CHANGES_FROM_DEFAULT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+CHANGES_TO_DEFAULT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def silver_as_of(spark: SparkSession, folder: str, instant: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """Silver as it stood at ``instant``, from the files received by then."""
+    mart = _mart(spark, folder)
+    return incremental.silver_as_of(mart.cleansed, mart.manifest, mart.platforms, mart.publisher_groups, instant)
+
+
+def silver_changes_between(spark: SparkSession, folder: str, start: dt.datetime = CHANGES_FROM_DEFAULT,
+                           end: dt.datetime = CHANGES_TO_DEFAULT) -> DataFrame:
+    """Listing keys whose silver row was inserted or changed between two instants."""
+    mart = _mart(spark, folder)
+    args = (mart.cleansed, mart.manifest, mart.platforms, mart.publisher_groups)
+    return incremental.changes_between(incremental.silver_as_of(*args, start),
+                                       incremental.silver_as_of(*args, end))
+
+
+def listing_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's worldwide sales across export snapshots, one row per change."""
+    mart = _mart(spark, folder)
+    return incremental.value_history(mart.cleansed, mart.manifest)
+
+
+def table_storage_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze, silver and gold, then report each table's storage format, files, bytes and rows."""
+    mart = _mart(spark, folder)
+    wh = job_warehouse(spark, folder)
+    bronze = wh.overwrite(mart.bronze, "bronze", "raw_sales")
+    silver = refresh_silver(mart, wh, bronze=bronze)["silver"]
+    refresh_gold(silver, wh)
+    names = [wh.table_name("bronze", "raw_sales"), wh.table_name("silver", "listings")] + [
+        wh.table_name("gold", t) for t in GOLD_TABLES]
+    details = [table_detail(spark, n) for n in names]
+    out = details[0]
+    for d in details[1:]:
+        out = out.unionByName(d)
+    return out

@@ -145,3 +145,14 @@ def lineage_summary(bronze: DataFrame) -> DataFrame:
         F.count_distinct("file_id").cast("bigint").alias("files"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
+
+
+def checksum_report(checksums: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each file's measured SHA-256 and size against the checksum its sender declared."""
+    declared = manifest.select(F.col("file_name").alias("_name"), "declared_sha256")
+    joined = checksums.join(declared, F.col("file_name") == F.col("_name"), "left")
+    return joined.select(
+        "file_name", "size_bytes", "sha256", "declared_sha256",
+        F.when(F.col("declared_sha256").isNotNull(),
+               F.lower("sha256") == F.lower("declared_sha256")).alias("checksum_match"),
+    )

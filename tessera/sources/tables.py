@@ -69,9 +69,21 @@ class Warehouse:
         self.spark.catalog.createTable(
             f"{self.databases[layer]}.{name}", path=self.location(layer, name), source=self.format
         )
-        self.spark.sql(f"ALTER TABLE {self.table_name(layer, name)} RECOVER PARTITIONS")
+        table = self.spark.catalog.getTable(f"{self.databases[layer]}.{name}")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(table.name, table.database)):
+            self.spark.sql(f"ALTER TABLE {self.table_name(layer, name)} RECOVER PARTITIONS")
         return self.read(layer, name)
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a staging folder and read it back, cutting its lineage.
+
+        Used before a table is rewritten from data that includes the table
+        itself; the staged files live on the warehouse's shared storage.
+        """
+        path = f"{self.root.rstrip('/')}/_staging/{name}"
+        df.write.format(self.format).mode("overwrite").save(path)
+        return self.spark.read.format(self.format).load(path)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))
 
