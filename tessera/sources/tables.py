@@ -91,6 +91,14 @@ class Warehouse:
         """Read the table's files directly, without the catalog."""
         return self.spark.read.format(self.format).load(self.location(layer, name))
 
+    def has_files(self, layer: str, name: str) -> bool:
+        """True when data has been written at the table's location."""
+        try:
+            self.read_files(layer, name).schema
+        except Exception:
+            return False
+        return True
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.databases[layer]}.{name}")
 
