@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
-from tessera.plans import gold, incremental, quality, reports
+from tessera.plans import analytics, gold, incremental, models, quality, reports
 from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
 from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
@@ -357,3 +357,46 @@ def table_storage_detail(spark: SparkSession, folder: str) -> DataFrame:
     for d in details[1:]:
         out = out.unionByName(d)
     return out
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def title_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.title_variant_clusters(_mart(spark, folder).silver)
+
+
+def publisher_developer_components(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.publisher_developer_components(_mart(spark, folder).silver)
+
+
+def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder)
+    return analytics.late_files(mart.manifest, mart.listings)
+
+
+def approx_sales_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_percentiles(_mart(spark, folder).silver)
+
+
+def approx_heavy_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_listings(_mart(spark, folder).cleansed, 0.01)
+
+
+def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.family_sample(_mart(spark, folder).silver, 0.01)
+
+
+# ------------------------------------------------------------------ models
+
+
+def sales_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sales_regression(_mart(spark, folder).silver)
+
+
+def critic_score_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.critic_score_imputation(_mart(spark, folder).silver)
+
+
+def genre_from_title(spark: SparkSession, folder: str) -> DataFrame:
+    return models.genre_from_title(_mart(spark, folder).silver)
