@@ -21,54 +21,58 @@ from tessera.plans.schema import (
     SALES_WINDOW,
 )
 
-TITLE = Dimension(
-    name="dim_title", key_column="title_id", natural_key="title",
-    attributes={"developer": F.min("developer")},
-)
-PLATFORM = Dimension(
-    name="dim_platform", key_column="platform_id", natural_key="platform_code",
-    attributes={"platform": F.min("platform"), "platform_family": F.min("platform_family")},
-)
-GENRE = Dimension(
-    name="dim_genre", key_column="genre_id", natural_key="genre",
-    derived={"is_generic_genre": generic_category_flag("genre", GENERIC_GENRES)},
-)
-PUBLISHER = Dimension(
-    name="dim_publisher", key_column="publisher_id", natural_key="publisher",
-    attributes={"publisher_group": F.min("publisher_group")}, drop_null=True,
-)
-YEAR = Dimension(
-    name="dim_year", key_column="year_id", natural_key="release_year", natural_name="year_id",
-    derived={"decade": decade_label("year_id"),
-             "in_sales_window": in_window("year_id", *SALES_WINDOW)},
-    drop_null=True, key_is_value=True,
-)
-DIMENSIONS = (TITLE, PLATFORM, GENRE, PUBLISHER, YEAR)
+
+def dimension_specs() -> dict[str, Dimension]:
+    """How each dimension is built from silver, by table name."""
+    return {
+        "dim_title": Dimension(
+            name="dim_title", key_column="title_id", natural_key="title",
+            attributes={"developer": F.min("developer")},
+        ),
+        "dim_platform": Dimension(
+            name="dim_platform", key_column="platform_id", natural_key="platform_code",
+            attributes={"platform": F.min("platform"), "platform_family": F.min("platform_family")},
+        ),
+        "dim_genre": Dimension(
+            name="dim_genre", key_column="genre_id", natural_key="genre",
+            derived={"is_generic_genre": generic_category_flag("genre", GENERIC_GENRES)},
+        ),
+        "dim_publisher": Dimension(
+            name="dim_publisher", key_column="publisher_id", natural_key="publisher",
+            attributes={"publisher_group": F.min("publisher_group")}, drop_null=True,
+        ),
+        "dim_year": Dimension(
+            name="dim_year", key_column="year_id", natural_key="release_year", natural_name="year_id",
+            derived={"decade": decade_label("year_id"),
+                     "in_sales_window": in_window("year_id", *SALES_WINDOW)},
+            drop_null=True, key_is_value=True,
+        ),
+    }
 
 
 def dim_title(silver: DataFrame) -> DataFrame:
     """One row per title (NULL included); the smallest non-NULL developer by code point."""
-    return build_dimension(silver, TITLE)
+    return build_dimension(silver, dimension_specs()["dim_title"])
 
 
 def dim_platform(silver: DataFrame) -> DataFrame:
     """One row per raw platform code (NULL included) with canonical name and family."""
-    return build_dimension(silver, PLATFORM)
+    return build_dimension(silver, dimension_specs()["dim_platform"])
 
 
 def dim_genre(silver: DataFrame) -> DataFrame:
     """One row per genre (NULL included) with the catch-all flag."""
-    return build_dimension(silver, GENRE)
+    return build_dimension(silver, dimension_specs()["dim_genre"])
 
 
 def dim_publisher(silver: DataFrame) -> DataFrame:
     """One row per known publisher with its company group."""
-    return build_dimension(silver, PUBLISHER)
+    return build_dimension(silver, dimension_specs()["dim_publisher"])
 
 
 def dim_year(silver: DataFrame) -> DataFrame:
     """One row per observed release year: decade label and sales-window flag."""
-    return build_dimension(silver, YEAR).select(
+    return build_dimension(silver, dimension_specs()["dim_year"]).select(
         F.col("year_id").cast("int"), "decade", "in_sales_window"
     )
 

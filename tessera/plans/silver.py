@@ -51,31 +51,35 @@ def cleanse_listings(bronze: DataFrame) -> DataFrame:
     )
 
 
-# The silver ranking: has sales, has a score, higher sales, higher score, later
-# update, then the remaining columns ascending so that ties are broken the same
-# way on every run and partitioning.  NULLs always rank last.
-SILVER_RANKING: tuple[Rank, ...] = (
-    desc(F.col("total_sales").isNotNull()),
-    desc(F.col("critic_score").isNotNull()),
-    desc("total_sales"),
-    desc("critic_score"),
-    desc("last_update"),
-    asc("image"),
-    asc("genre"),
-    asc("publisher"),
-    asc("developer"),
-    asc("na_sales"),
-    asc("jp_sales"),
-    asc("pal_sales"),
-    asc("other_sales"),
-    asc("release_date"),
-    asc("file_id"),
-)
+def silver_ranking() -> tuple[Rank, ...]:
+    """The silver ranking terms, best first.
+
+    Has sales, has a score, higher sales, higher score, later update, then the
+    remaining columns ascending, so ties are broken the same way on every run
+    and partitioning.  NULLs always rank last.
+    """
+    return (
+        desc(F.col("total_sales").isNotNull()),
+        desc(F.col("critic_score").isNotNull()),
+        desc("total_sales"),
+        desc("critic_score"),
+        desc("last_update"),
+        asc("image"),
+        asc("genre"),
+        asc("publisher"),
+        asc("developer"),
+        asc("na_sales"),
+        asc("jp_sales"),
+        asc("pal_sales"),
+        asc("other_sales"),
+        asc("release_date"),
+        asc("file_id"),
+    )
 
 
 def best_listings(cleansed: DataFrame) -> DataFrame:
     """One whole cleansed row per (title, platform_code) by the silver ranking."""
-    return keep_best(cleansed, LISTING_KEY, SILVER_RANKING, columns=CLEAN_COLUMNS)
+    return keep_best(cleansed, LISTING_KEY, silver_ranking(), columns=CLEAN_COLUMNS)
 
 
 def platform_lookup(platform_codes: DataFrame, note: str = PLATFORM_RULE_NOTE) -> DataFrame:

@@ -69,8 +69,8 @@ class Warehouse:
         self.spark.catalog.createTable(
             f"{self.databases[layer]}.{name}", path=self.location(layer, name), source=self.format
         )
-        table = self.spark.catalog.getTable(f"{self.databases[layer]}.{name}")
-        if any(c.isPartition for c in self.spark.catalog.listColumns(table.name, table.database)):
+        qualified = f"{self.databases[layer]}.{name}"
+        if any(c.isPartition for c in self.spark.catalog.listColumns(qualified)):
             self.spark.sql(f"ALTER TABLE {self.table_name(layer, name)} RECOVER PARTITIONS")
         return self.read(layer, name)
 
