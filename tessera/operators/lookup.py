@@ -1,60 +1,42 @@
-"""Curated lookups: building them safely and joining them cheaply."""
+"""Curated lookups: building them safely and joining them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-class DuplicateKeyError(ValueError):
-    """A lookup holds a key more than once and would multiply joined rows."""
-
-
 def lookup_table(mapping: DataFrame, key: str, columns: Sequence[str], note_column: str | None = None,
                  note: str | None = None) -> DataFrame:
     """Project a curated mapping to ``key, *columns[, note_column]``, refusing duplicate keys.
 
-    Values are kept exactly as given.  The duplicate check is one aggregate
-    over the mapping; only the offending keys (at most 20) reach the driver.
+    Values are kept exactly as given.  The duplicate check is part of the
+    lookup's own plan (a per-key count and an assertion), so any query that
+    reads the lookup fails on a repeated key, and no separate job runs.
     """
-    dupes = mapping.groupBy(key).count().where(F.col("count") > 1).select(key).limit(20).collect()
-    if dupes:
-        raise DuplicateKeyError(f"lookup key {key!r} repeats: {[r[0] for r in dupes]}")
     out = [F.col(key), *[F.col(c) for c in columns]]
     if note_column is not None:
         out.append(F.lit(note).cast("string").alias(note_column))
-    return mapping.select(*out)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its size; larger inputs stay shuffled.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap whatever
-    the input size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    counted = mapping.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    checked = counted.where(
+        F.assert_true(F.col("_copies") == 1, F.concat(F.lit(f"lookup key {key} repeats: "),
+                                                      F.col(key).cast("string"))).isNull())
+    return checked.select(*out)
 
 
-def canonicalize(df: DataFrame, lookup: DataFrame, on: str, values: dict[str, Column],
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def canonicalize(df: DataFrame, lookup: DataFrame, on: str, values: dict[str, Column]) -> DataFrame:
     """Left-join a lookup on an exact key and add columns with fallbacks.
 
     ``values`` maps each output column to an expression over the lookup's
     columns (prefixed ``lk_``) and the input, e.g. a ``coalesce`` fallback for
-    unmatched or NULL keys.  The lookup is broadcast when its size is checked
-    to be small; a NULL key never matches.
+    unmatched or NULL keys; a NULL key never matches.  No join strategy is
+    forced: the planner broadcasts the lookup when its statistics put it under
+    the session's broadcast threshold, and shuffles both sides otherwise, so
+    a lookup that grows never overwhelms the executors.
     """
     renamed = lookup.select([F.col(c).alias(c if c == on else f"lk_{c}") for c in lookup.columns])
     renamed = renamed.withColumnRenamed(on, "_lk_key")
-    joined = df.join(
-        bounded_broadcast(renamed, max_broadcast_rows), F.col(on) == F.col("_lk_key"), "left"
-    )
+    joined = df.join(renamed, F.col(on) == F.col("_lk_key"), "left")
     extra = [c for c in renamed.columns]
     return joined.withColumns(values).drop(*extra)

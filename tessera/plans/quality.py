@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleansing import is_plain_number, is_sentinel, parse_date, strict_number
-from tessera.operators.lookup import bounded_broadcast
 from tessera.operators.profile import null_profile, reconcile_layers
 from tessera.plans.schema import CLEAN_LISTING_COLUMNS, LISTING_KEY, MISSING_SENTINELS, SALES_MEASURES, SILVER_COLUMNS
 
@@ -81,7 +80,7 @@ def conflicting_title_attributes(silver: DataFrame) -> DataFrame:
 
 def unmapped_platform_codes(cleansed: DataFrame, silver: DataFrame, platform_codes: DataFrame) -> DataFrame:
     """Cleaned platform codes with no exact match in the lookup, with cleansed and silver rows."""
-    mapped = bounded_broadcast(platform_codes.select(F.col("platform_code").alias("_code")))
+    mapped = platform_codes.select(F.col("platform_code").alias("_code"))
 
     def counts(df: DataFrame, name: str) -> DataFrame:
         rows = df.select("platform_code").where(F.col("platform_code").isNotNull())

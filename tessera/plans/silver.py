@@ -34,21 +34,29 @@ from tessera.plans.schema import (
 
 
 def cleanse_listings(bronze: DataFrame) -> DataFrame:
-    """Type and standardize every bronze row in one projection; no row is dropped or merged."""
+    """Type and standardize every bronze row; no row is dropped or merged.
+
+    Numbers are parsed once in a first projection and range-checked in a
+    second, so each raw value goes through the number pattern a single time.
+    """
     low, high = SCORE_RANGE
-    return bronze.select(
+    parsed = bronze.select(
         normalize_text("title").alias("title"),
         null_sentinels("developer", MISSING_SENTINELS).alias("developer"),
         normalize_text("console").alias("platform_code"),
         normalize_text("genre").alias("genre"),
         null_sentinels("publisher", MISSING_SENTINELS).alias("publisher"),
-        null_outside(strict_number("critic_score"), low, high).alias("critic_score"),
-        *[non_negative(strict_number(m)).alias(m) for m in SALES_MEASURES],
+        strict_number("critic_score").alias("critic_score"),
+        *[strict_number(m).alias(m) for m in SALES_MEASURES],
         parse_date("release_date").alias("release_date"),
         parse_date("last_update").alias("last_update"),
         normalize_text("img").alias("image"),
         *LINEAGE_COLUMNS,
     )
+    return parsed.withColumns({
+        "critic_score": null_outside("critic_score", low, high),
+        **{m: non_negative(m) for m in SALES_MEASURES},
+    })
 
 
 def silver_ranking() -> tuple[Rank, ...]:
