@@ -1,0 +1,20 @@
+"""Keeping enough tasks busy when an input arrives in too few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread ``df`` round-robin when it has fewer partitions than ``minimum``.
+
+    A large input stored as one file and one row group is scanned by a single
+    task, and everything up to the first shuffle would run on one core.  Only
+    then is it spread (one cheap shuffle of the raw rows); an input already
+    split into many partitions, as at scale, is returned unchanged.  Counting
+    partitions plans the scan but runs no job.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.partitioning import ensure_parallelism
 from tessera.plans import gold, quality
 from tessera.plans.bronze import bronze_from_listings, ingest_bronze, load_time
 from tessera.plans.schema import GOLD_TABLES
@@ -42,7 +43,7 @@ class SalesMart:
         """Read the four input tables stored as ``<folder>/<name>.parquet``."""
         base = folder.rstrip("/")
         frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in INPUT_TABLES}
-        return cls(frames["game_listings"], frames["feed_files"], frames["platform_codes"],
+        return cls(ensure_parallelism(frames["game_listings"]), frames["feed_files"], frames["platform_codes"],
                    frames["publisher_groups"], loaded_at or dt.datetime.now(dt.timezone.utc))
 
     @property

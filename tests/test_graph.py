@@ -89,3 +89,19 @@ def test_publisher_developer_components(spark, small):
         assert r["component_id"] == min(k[2:] for k in members if k.startswith("p:"))
         assert r["publishers"] == sum(k.startswith("p:") for k in members)
         assert r["developers"] == sum(k.startswith("d:") for k in members)
+
+
+def test_hub_components_match_union_find(spark):
+    from tessera.operators.graph import hub_components
+
+    rnd = random.Random(21)
+    memberships = [(f"m{rnd.randint(0, 80):02d}", f"h{rnd.randint(0, 40):02d}") for _ in range(90)]
+    memberships += [(f"lonely{i}", None) for i in range(3)]
+    got = {r["member"]: r["component"] for r in hub_components(
+        spark.createDataFrame(memberships, "member string, hub string")).collect()}
+    uf = _union_find([(m, "hub:" + h) for m, h in memberships if h is not None])
+    members = sorted({m for m, _ in memberships})
+    for a in members:
+        for b in members:
+            same = a in uf and b in uf and uf[a] == uf[b]
+            assert (got[a] == got[b]) == (same or a == b), (a, b)
