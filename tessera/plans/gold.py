@@ -127,16 +127,29 @@ LEFT JOIN {dims['dim_year']} y ON f.year_id = y.year_id
 """
 
 
-def flatten_star(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """The flat view as a DataFrame over given fact and dimension DataFrames."""
-    t = dims["dim_title"].select("title_id", "title", "developer")
-    p = dims["dim_platform"].select("platform_id", "platform_code", "platform", "platform_family")
-    g = dims["dim_genre"].select("genre_id", "genre")
-    u = dims["dim_publisher"].select("publisher_id", "publisher", "publisher_group")
-    y = dims["dim_year"].select("year_id", "decade", "in_sales_window")
-    out = (fact.join(t, "title_id", "left").join(p, "platform_id", "left").join(g, "genre_id", "left")
-           .join(u, "publisher_id", "left").join(y, "year_id", "left"))
-    return out.select(*FLAT_COLUMNS)
+def flatten_star(fact: DataFrame, dims: Mapping[str, DataFrame],
+                 include: tuple[str, ...] = ("dim_title", "dim_platform", "dim_genre", "dim_publisher",
+                                             "dim_year")) -> DataFrame:
+    """The fact with the attributes of the dimensions in ``include`` (left joins on surrogate keys).
+
+    Joining only the dimensions a report needs keeps the large title
+    dimension out of plans that do not use it; with all five, the columns are
+    those of the flat view.
+    """
+    attributes = {
+        "dim_title": ("title_id", ["title", "developer"]),
+        "dim_platform": ("platform_id", ["platform_code", "platform", "platform_family"]),
+        "dim_genre": ("genre_id", ["genre"]),
+        "dim_publisher": ("publisher_id", ["publisher", "publisher_group"]),
+        "dim_year": ("year_id", ["decade", "in_sales_window"]),
+    }
+    out = fact
+    for name in include:
+        key, cols = attributes[name]
+        out = out.join(dims[name].select(key, *cols), key, "left")
+    if len(include) == len(attributes):
+        return out.select(*FLAT_COLUMNS)
+    return out
 
 
 def flat_from_silver(silver: DataFrame, with_developer: bool = True) -> DataFrame:

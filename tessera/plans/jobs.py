@@ -400,3 +400,8 @@ def critic_score_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_from_title(spark: SparkSession, folder: str) -> DataFrame:
     return models.genre_from_title(_mart(spark, folder).silver)
+
+
+def publisher_hhi_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Publisher concentration per release year as a Herfindahl-Hirschman index."""
+    return reports.publisher_hhi_by_year(_mart(spark, folder).flat)

@@ -405,3 +405,31 @@ def title_bars(best: DataFrame, k: int = 15, width: int = 32) -> DataFrame:
     label = F.concat(F.substring("title", 1, width), F.lit(" ("),
                      F.format_string("%.1f", F.col("critic_score")), F.lit(")"))
     return rows.select("rank", label.alias("label"), "sales")
+
+
+def publisher_hhi_by_year(flat: DataFrame) -> DataFrame:
+    """Per release year: the Herfindahl-Hirschman index of publisher sales shares (0 to 10,000).
+
+    Shares are of known-publisher sales with a worldwide total; the index is
+    the sum of squared percentage shares, rounded to one decimal, alongside
+    the number of publishers, the market size and the leader's share.
+    """
+    rows = _known(flat, "year_id", "publisher", TOTAL)
+    sums = rows.groupBy("year_id", "publisher").agg(exact_sum(TOTAL).alias("s"))
+    w = Window.partitionBy("year_id")
+    shares = sums.withColumn("market", F.sum("s").over(w)).withColumn(
+        "share", F.col("s").cast("double") / F.col("market").cast("double"))
+    leader = F.min(F.struct((-F.col("s")).alias("neg"), F.col("publisher").alias("p"), F.col("s").alias("s")))
+    agg = shares.where(F.col("market") > 0).groupBy("year_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("publishers"),
+        F.first("market").alias("market"),
+        F.sum(F.pow(F.col("share") * 100.0, 2)).alias("hhi"),
+        leader.alias("lead"),
+    )
+    return agg.select(
+        F.col("year_id").cast("int"), "publishers",
+        round_half_away("market", 2).alias("market_sales"),
+        F.round("hhi", 1).alias("hhi"),
+        F.col("lead.p").alias("top_publisher"),
+        round_ratio(F.col("lead.s"), F.col("market"), 1).alias("top_share_pct"),
+    )

@@ -84,3 +84,12 @@ def test_yearly_growth_needs_the_previous_year(spark):
     rows = [{"platform": "P", "year_id": y, "total_sales": v} for y, v in [(2000, 2.0), (2001, 3.0), (2003, 1.0)]]
     got = {r["year_id"]: r for r in reports.platform_yoy_growth(flat(spark, rows)).collect()}
     assert got[2001]["growth_pct"] == 50.0 and got[2003]["prev_sales"] is None and got[2000]["growth_pct"] is None
+
+
+def test_publisher_hhi(spark):
+    rows = [{"publisher": p, "total_sales": v, "year_id": 2001} for p, v in [("A", 5.0), ("B", 5.0)]]
+    rows += [{"publisher": "C", "total_sales": 4.0, "year_id": 2002}, {"publisher": None, "total_sales": 9.0,
+                                                                      "year_id": 2002}]
+    got = {r["year_id"]: r for r in reports.publisher_hhi_by_year(flat(spark, rows)).collect()}
+    assert got[2001]["hhi"] == 5000.0 and got[2001]["publishers"] == 2 and got[2001]["top_publisher"] == "A"
+    assert got[2002]["hhi"] == 10000.0 and got[2002]["top_share_pct"] == 100.0 and got[2002]["market_sales"] == 4.0

@@ -69,3 +69,15 @@ def test_year_dimension_decades_and_window(spark):
     got = {r["year_id"]: (r["decade"], r["in_sales_window"])
            for r in gold.dim_year(spark.createDataFrame(rows, silver_row.schema)).collect()}
     assert got == {1979: ("1970", False), 1980: ("1980", True), 2024: ("2020", True), 2025: ("2020", False)}
+
+
+def test_flatten_star_joins_only_what_is_asked(spark, small):
+    mart = SalesMart.from_folder(spark, small)
+    silver = mart.silver
+    dims = gold.build_dimensions(silver)
+    fact = gold.build_fact(silver)
+    full = gold.flatten_star(fact, dims)
+    assert full.columns == list(FLAT_COLUMNS)
+    assert full.exceptAll(gold.flat_from_silver(silver)).count() == 0
+    partial = gold.flatten_star(fact, dims, include=("dim_year",))
+    assert "decade" in partial.columns and "title" not in partial.columns
