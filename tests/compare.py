@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 
@@ -52,8 +53,9 @@ def compare(spark_df, folder: str, sql: str) -> list[str]:
     want = normalized(ref_rows)
     if len(got) != len(want):
         problems.append(f"row counts differ: {len(got)} vs {len(want)}")
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
+    got_counts, want_counts = Counter(got), Counter(want)
+    missing = list((want_counts - got_counts).elements())
+    extra = list((got_counts - want_counts).elements())
     if missing or extra:
         problems.append(f"{len(missing)} reference rows missing, e.g. {missing[:3]}; "
                         f"{len(extra)} unexpected rows, e.g. {extra[:3]}")
