@@ -11,13 +11,11 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     A large input stored as one file and one row group is scanned by a single
     task, and everything up to the first shuffle would run on one core.  Only
     then is it spread (one cheap shuffle of the raw rows); an input already
-    split into many partitions, as at scale, is returned unchanged.  Rows are
-    placed by a hash of all their columns, which is deterministic under task
-    retries without the local sort a round-robin spread needs, and splits a
-    hot key's differing rows.  Counting partitions plans the scan but runs no
-    job.
+    split into many partitions, as at scale, is returned unchanged.  The
+    spread is round-robin, so later projections still prune the scan's
+    columns.  Counting partitions plans the scan but runs no job.
     """
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *df.columns)
+        return df.repartition(target)
     return df

@@ -43,7 +43,7 @@ class SalesMart:
         """Read the four input tables stored as ``<folder>/<name>.parquet``."""
         base = folder.rstrip("/")
         frames = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in INPUT_TABLES}
-        return cls(ensure_parallelism(frames["game_listings"]), frames["feed_files"], frames["platform_codes"],
+        return cls(frames["game_listings"], frames["feed_files"], frames["platform_codes"],
                    frames["publisher_groups"], loaded_at or dt.datetime.now(dt.timezone.utc))
 
     @property
@@ -52,7 +52,7 @@ class SalesMart:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return bronze_from_listings(self.listings, self.manifest, self.load_time)
+        return bronze_from_listings(ensure_parallelism(self.listings), self.manifest, self.load_time)
 
     @cached_property
     def cleansed(self) -> DataFrame:
