@@ -34,10 +34,6 @@ def _key(*cols: str) -> str:
             f"ELSE CAST({u} AS HUGEINT) END AS BIGINT)")
 
 
-def _nkey(col: str) -> str:
-    return f"CASE WHEN {col} IS NOT NULL THEN {_key(col)} END"
-
-
 def _txt(c: str) -> str:
     return f"regexp_replace(trim({c}, ' '), '[ \\t\\n\\v\\f\\r]+', ' ', 'g')"
 
