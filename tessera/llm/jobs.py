@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, language_model, mixing, personal_data, quality, secret_scan
+from tessera.llm import exact_dedup, jaccard_join, language_model, mixing, packing, personal_data, quality, secret_scan, vector_dedup
 from tessera.llm.spans import count_kind, spans_text
 from tessera.session import checkpoint_root
 
@@ -66,3 +66,18 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = language_model.score_texts(docs, _remainder(7) != 2)
     return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), keep_ids=False)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of at least 0.98 within a label."""
+    return vector_dedup.link_vectors(_table(spark, folder, "embeddings"))

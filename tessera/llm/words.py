@@ -28,6 +28,7 @@ with np.errstate(over="ignore"):
     _BASE = np.uint64(0x9E3779B97F4A7C15)
     _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
     _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+EXACT_BYTES = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(_SPACES)] = True
@@ -66,12 +67,15 @@ def encode(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join([*parts, b""]), np.uint8), starts
 
 
-def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of each run of bytes that begins at ``starts`` and ends where the next begins; spaces count as nothing."""
+def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Hash of each run of bytes that begins at ``starts`` and ends where the next begins.
+
+    ``values`` gives each byte's part in the hash; by default spaces count as nothing and case is ignored.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     power, inverse = _power_tables(len(data))
-    return mix(np.add.reduceat(_BYTE[data] * power[:len(data)], starts) * inverse[starts])
+    return mix(np.add.reduceat(values[data] * power[:len(data)], starts) * inverse[starts])
 
 
 def split_words(texts: Sequence[str | None]) -> Words:
