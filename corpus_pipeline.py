@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, jaccard_join, mixing, packing, quality
+from tessera.llm.session import prepare_session
 from tessera.session import scratch_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -20,6 +21,7 @@ QUALITY_THRESHOLD = 0.3
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
+    prepare_session(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
@@ -32,7 +34,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar texts."""
-    scratch_folder(spark)
+    prepare_session(spark)
     groups = jaccard_join.similar_groups(docs, words=5, percent=80)
     dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
@@ -40,13 +42,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources by weight: a document taken several times is repeated, one taken in part is cut."""
-    scratch_folder(spark)
+    prepare_session(spark)
     return mixing.take_mix(docs, mixing.mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences in which related documents share a window."""
-    scratch_folder(spark)
+    prepare_session(spark)
     return packing.pack_documents(docs)
 
 

@@ -8,61 +8,87 @@ fixed order, because otherwise too few are left to overlap.  So only these
 tokens are stored, rare ones first, and a token known to one group opens none.
 
 1. Documents with equal sets form classes; one document stands for each.
-2. Each token proposes one centre, with which its other documents are compared.
+2. Tokens are told apart by set size, since sets of very different size cannot
+   be similar.  Each proposes one centre, with which its other documents are compared.
    The links found make the groups, in a number of comparisons that grows with
    the documents and not with their pairs.
 3. A second round with other centres joins what the first left apart.
 4. For every token that is still held by several groups, documents of
    different groups are compared with each other, each pair once.
 
-Every link is checked on the full sets, and none is lost: two linked documents
+Pairs that cannot be similar enough by how their sets spread over hash ranges
+are dropped early.  Every link is checked on the full sets, and none is lost: two linked documents
 share a token, and steps 2 to 4 leave out only pairs already in one group.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.id_filter import maybe_wanted
 from tessera.llm.shingles import overlap, shingle_sets
 from tessera.operators.graph import connected_components
 
-#: Shingles that make up at least this share of all are ordered by count; there can be no more of them than its inverse.
-COMMON_SHARE = 1_000_000
+#: So many of the most frequent shingles are ordered by count, after all others.
+MOST_COMMON = 1 << 20
+#: The first tokens of a set are those of low hash, so only shingles below this are counted.
+COUNTED_BELOW = np.uint64(1 << 62)
+COUNTED_AT_ONCE = 1 << 21
+#: Hash ranges whose numbers of shingles are kept for each set.
+RANGES = 256
 
 
 def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, with their counts.
 
-    Only shingles that occur twice within a task are counted.  The counts decide
+    Only shingles that recur within some millions that a task reads are counted.  The counts decide
     no more than the order of tokens, so they need not be exact.
     """
     def count(batches):
+        held, size = [], 0
+
+        def recurring() -> pd.DataFrame:
+            shingle, n = np.unique(np.concatenate(held), return_counts=True)
+            return pd.DataFrame({"shingle": shingle[n > 1].view(np.int64), "n": n[n > 1]})
+
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), words))
-            shingle, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pd.DataFrame({"shingle": np.append(shingle[n > 1].view(np.int64), 0), "n": np.append(n[n > 1], 0),
-                                "total": np.append(np.zeros((n > 1).sum(), np.int64), n.sum())})
-
-    counted = texts.select("text").mapInPandas(count, "shingle long, n long, total long").groupBy("shingle").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    rows = counted.where((F.col("n") > 2) & (F.col("n") * COMMON_SHARE >= total)).toPandas()
+            for found in shingle_sets(batch["text"].tolist(), words):
+                low = found[:np.searchsorted(found, COUNTED_BELOW)]
+                held.append(low.copy())
+                size += len(low)
+                if size > COUNTED_AT_ONCE:
+                    yield recurring()
+                    held, size = [], 0
+        if held:
+            yield recurring()
+
+    counted = texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).where("n > 2").checkpoint()
+    least, kept = 3, 0
+    for n, shingles in sorted(counted.groupBy("n").count().collect(), reverse=True):  # as long as there are different counts
+        kept += shingles
+        if kept > MOST_COMMON:
+            least = n + 1
+            break
+    rows = counted.where(F.col("n") >= least).toPandas()
     shingle = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingle)
     return shingle[order], rows["n"].to_numpy(np.int64)[order]
 
 
 def describe_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, n_shingles, content, tokens)``: set size, a digest of the set, and its first tokens in the common order."""
+    """Sets by id: size, a digest of the set, its first tokens in the common order, and its spread over hash ranges."""
     shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
 
     def describe(batches):
         common, counts = shared.value
         for batch in batches:
-            sizes, contents, tokens = [], [], []
+            sizes, contents, tokens, spreads = [], [], [], []
             for found in shingle_sets(batch["text"].tolist(), words):
                 n = len(found)
                 rank = found
@@ -76,13 +102,41 @@ def describe_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 tokens.append(rank[:n - (-(-percent * n // 100)) + 1].view(np.int64) if n else [])
                 weights = found * np.uint64(0xD6E8FEB86659FD93) ^ (found >> np.uint64(29))
                 contents.append(np.array([found.sum(), np.bitwise_xor.reduce(weights), n], np.uint64).tobytes() if n else None)
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "content": contents, "tokens": tokens})
+                spread = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=RANGES)
+                spreads.append(spread.astype(np.uint8).tobytes() if spread.max() < 256 else None)
+            yield pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "content": contents, "tokens": tokens, "spread": spreads})
+
+    return texts.mapInPandas(describe, "id long, n_shingles long, content binary, tokens array<long>, spread binary")
+
 
-    return texts.mapInPandas(describe, "id long, n_shingles long, content binary, tokens array<long>")
+def could_be_similar(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(src, dst)`` that hash ranges don't rule out: a range holds no more common shingles than either set has there."""
+    def possible(batches):
+        for batch in batches:
+            keep = (batch["a"].isna() | batch["b"].isna()).to_numpy()
+            known = batch[~keep]
+            a, b = (np.frombuffer(b"".join(known[c]), np.uint8).reshape(-1, RANGES).astype(np.int64) for c in "ab")
+            most = np.minimum(a, b).sum(axis=1)
+            keep[~keep] = 100 * most >= percent * (a.sum(axis=1) + b.sum(axis=1) - most)
+            yield batch.loc[keep, ["src", "dst"]]
+
+    left = spreads.select(F.col("id").alias("src"), F.col("spread").alias("a"))
+    right = spreads.select(F.col("id").alias("dst"), F.col("spread").alias("b"))
+    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "a", "b").mapInPandas(possible, "src long, dst long")
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def compare(pairs: DataFrame, spreads: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(src, dst)`` whose full sets are similar enough."""
+    pairs = could_be_similar(pairs, spreads, percent).checkpoint()
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
+
+    def full_sets(batches):
+        for batch in batches:
+            found = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), words)]
+            yield pd.DataFrame({"id": batch["id"], "shingles": found})
+
+    sets = maybe_wanted(texts, named).mapInPandas(full_sets, "id long, shingles binary").checkpoint()
+
     def similar(batches):
         for batch in batches:
             keep = []
@@ -102,6 +156,12 @@ def near_sizes(percent: int, a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def several_holders(tokens: DataFrame) -> DataFrame:
+    """``(token, centre, size)`` of tokens held by more than one document; the centre has the smallest id."""
+    return (tokens.groupBy("token").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("size"))
+            .where("centre < last").select("token", "centre", "size"))
+
+
 def grouped(held: DataFrame, groups: DataFrame) -> DataFrame:
     """Tokens held by more than one group, with each document's group (its own id if it has none)."""
     known = held.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -124,41 +184,34 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     described = describe_sets(texts, words, percent).checkpoint()
     filled = described.where("id is not null and content is not null")
-    classes = filled.groupBy("content").agg(F.min("id").alias("rep"))
-    members = filled.select("id", "content").join(classes, "content").select("id", "rep")
-    alone = filled.join(classes.select(F.col("content").alias("_content"), "rep"),
-                        (F.col("id") == F.col("rep")) & (F.col("content") == F.col("_content")))
+    classes = filled.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "tokens", "spread")).alias("first"))
+    alone = classes.select("content", "first.*").checkpoint()
+    members = filled.select("id", "content").join(alone.select("content", F.col("id").alias("rep")), "content").select("id", "rep")
+    spreads = alone.select("id", "spread")
     tokens = alone.select(F.explode("tokens").alias("token"), "id", F.col("n_shingles").alias("n"))
 
-    centres = tokens.groupBy("token").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    held = tokens.join(centres.select("token", "centre"), "token").checkpoint()
-    involved = texts.join(held.select("id").distinct(), "id", "left_semi")
-
-    def full_sets(batches):
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), words)]
-            yield pd.DataFrame({"id": batch["id"], "shingles": found})
-
-    sets = involved.mapInPandas(full_sets, "id long, shingles binary").checkpoint()
+    shared = tokens.join(several_holders(tokens).select("token"), "token")
+    band = F.floor(F.log("n") / F.lit(math.log(100 / percent) + 1e-9))
+    sized = shared.select(F.explode(F.array(band, band + 1)).alias("band"), "token", "id", "n").select(
+        F.xxhash64("token", "band").alias("token"), "id", "n").checkpoint()
+    held = sized.join(several_holders(sized), "token").checkpoint()
 
-    first = held.where("id <> centre").select(F.col("id").alias("src"), F.col("centre").alias("dst")).distinct()
-    links = compare(first, sets, percent).checkpoint()
+    first = held.where((F.col("id") != F.col("centre")) & near_sizes(percent, F.col("n"), F.col("size"))).select(F.col("id").alias("src"), F.col("centre").alias("dst")).distinct()
+    links = compare(first, spreads, texts, words, percent).checkpoint()
 
-    apart = grouped(held.drop("centre"), connected_components(links)).checkpoint()
+    apart = grouped(held.drop("centre", "size"), connected_components(links)).checkpoint()
     chosen = apart.groupBy("token").agg(F.min(F.struct(F.xxhash64("token", "id").alias("draw"), F.col("id").alias("centre"),
                                                        F.col("group").alias("home"), F.col("n").alias("size"))).alias("c"))
     second = (apart.join(chosen, "token").where((F.col("group") != F.col("c.home")) & near_sizes(percent, F.col("n"), F.col("c.size")))
               .select(F.col("id").alias("src"), F.col("c.centre").alias("dst")).distinct().join(first, ["src", "dst"], "left_anti"))
-    links = links.unionByName(compare(second, sets, percent)).checkpoint()
+    links = links.unionByName(compare(second, spreads, texts, words, percent)).checkpoint()
 
     still = grouped(apart.drop("group"), connected_components(links)).checkpoint()
-    listed = still.groupBy("id", "group", "n").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-    left = still.select("token", "id").join(listed, "id")
-    right = left.select(*[F.col(c).alias(f"_{c}") for c in left.columns])
-    pairs = left.join(right, (F.col("token") == F.col("_token")) & (F.col("id") < F.col("_id")) & (F.col("group") != F.col("_group"))
-                      & near_sizes(percent, F.col("n"), F.col("_n"))
-                      & (F.array_min(F.array_intersect("tokens", "_tokens")) == F.col("token")))
-    links = links.unionByName(compare(pairs.select(F.col("id").alias("src"), F.col("_id").alias("dst")), sets, percent))
+    other = still.select("token", *[F.col(c).alias(f"_{c}") for c in ("id", "group", "n")])
+    third = (still.join(other, "token")
+             .where((F.col("id") < F.col("_id")) & (F.col("group") != F.col("_group")) & near_sizes(percent, F.col("n"), F.col("_n")))
+             .select(F.col("id").alias("src"), F.col("_id").alias("dst")).distinct())
+    links = links.unionByName(compare(third, spreads, texts, words, percent))
 
     same = members.where("id <> rep").select(F.col("id").alias("src"), F.col("rep").alias("dst"))
     found = connected_components(links.unionByName(same))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, jaccard_join, language_model, mixing, packing, personal_data, quality, secret_scan, vector_dedup
+from tessera.llm.session import prepare_session
 from tessera.llm.spans import count_kind, spans_text
-from tessera.session import checkpoint_root
 
 QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    checkpoint_root(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

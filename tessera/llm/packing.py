@@ -136,12 +136,16 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     frequency[totals["term"].to_numpy(np.int64)] = totals["n"]
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
+    def as_numbers(ids) -> np.ndarray | None:
+        return np.frombuffer(ids, encoder_type).astype(np.int32) if keep_ids else None
+
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["id", "start", "doc_tokens"], kind="stable")
         full, rest = shard[shard["full"]], shard[~shard["full"]]
         columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
         base = int(shard["shard"].iloc[0]) << 32
         whole = full.assign(sequence_id=base + np.arange(len(full)), offset=0)[columns]
+        whole["ids"] = [as_numbers(i) for i in whole["ids"]]
         if not len(rest):
             return whole
         ids = [np.frombuffer(i, encoder_type) for i in rest["ids"]]
@@ -151,20 +155,13 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         cut = pd.DataFrame({
             "id": rest["id"].to_numpy()[at], "start": rest["start"].to_numpy()[at] + start, "length": length,
             "ids_crc32": [checksum(p) for p in parts], "doc_tokens": rest["doc_tokens"].to_numpy()[at],
-            "sequence_id": base + len(full) + sequence, "offset": offset, "ids": [p.tobytes() if keep_ids else None for p in parts]})
+            "sequence_id": base + len(full) + sequence, "offset": offset, "ids": [as_numbers(p) for p in parts]})
         return pd.concat([whole, cut]) if len(whole) else cut
 
     kind = docs.schema[id_column].dataType.simpleString()
     shards = max(1, round(documents / SHARD_DOCUMENTS))
     packed = (pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start", "doc_tokens", "ids"), F.lit(shards)))
               .groupBy("shard").applyInPandas(pack, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-                                                    "sequence_id long, offset long, ids binary"))
+                                                    "sequence_id long, offset long, ids array<int>"))
     named = packed.withColumnRenamed("id", id_column)
-    if not keep_ids:
-        return named.drop("ids")
-
-    @F.pandas_udf("array<int>")
-    def as_numbers(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: np.frombuffer(i, encoder_type).astype(np.int32))
-
-    return named.withColumn("ids", as_numbers("ids"))
+    return named if keep_ids else named.drop("ids")

@@ -50,7 +50,7 @@ class WordEncoder:
         self.table = np.zeros(0, self.dtype)
 
     def encode(self, texts) -> Iterator[np.ndarray]:
-        for part in chunks(texts):
+        for part in chunks(texts, 1 << 20):  # more words at once recur more often
             yield from self._encode_chunk([(t or "").encode("utf-8", "replace") for t in texts[part]])
 
     def _learn(self, raw: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:

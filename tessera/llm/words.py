@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 _SPACES = (9, 10, 11, 12, 13, 32)
 
 
