@@ -120,10 +120,10 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_co
     A document taken n times over comes n times; the part beyond whole copies is
     its first words, up to the white space before the next.  Other columns stay as they are.
     """
-    taken = mix.where("taken > 0").select(F.col(id_column).alias("_id"), "size", "taken")
-    whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
+    taken = mix.where("taken > 0").select(F.col(id_column).alias("_mix_id"), F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
+    whole, rest = F.floor(F.col("_mix_taken") / F.col("_mix_size")), F.col("_mix_taken") % F.col("_mix_size")
     parts = F.concat(F.array_repeat(F.lit(0).cast("bigint"), whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array()))
-    spread = docs.join(taken, F.col(id_column) == F.col("_id")).withColumn("_words", F.explode(parts))
+    spread = docs.join(taken, F.col(id_column) == F.col("_mix_id")).withColumn("_mix_words", F.explode(parts))
     words = F.regexp_extract_all(F.col(text_column), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(F.col("_words") > 0, F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")).otherwise(F.col(text_column))
+    text = F.when(F.col("_mix_words") > 0, F.array_join(F.slice(words, F.lit(1), F.col("_mix_words").cast("int")), "")).otherwise(F.col(text_column))
     return spread.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns])
