@@ -18,7 +18,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.partitioning import ensure_parallelism
 from tessera.plans import gold, quality
 from tessera.plans.bronze import bronze_from_listings, ingest_bronze, load_time
 from tessera.plans.schema import GOLD_TABLES
@@ -52,7 +51,7 @@ class SalesMart:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return bronze_from_listings(ensure_parallelism(self.listings), self.manifest, self.load_time)
+        return bronze_from_listings(self.listings, self.manifest, self.load_time)
 
     @cached_property
     def cleansed(self) -> DataFrame:
@@ -121,11 +120,13 @@ def full_refresh(spark: SparkSession, export_paths: str | Sequence[str], mart: S
     bronze = ingest_bronze(spark, export_paths, mart.manifest, warehouse, loaded_at=mart.loaded_at)
     silver = refresh_silver(mart, warehouse, bronze=bronze)["silver"]
     tables = refresh_gold(silver, warehouse)
+    check_row_counts(silver, tables)
     census = tables["census"]
     return warehouse.overwrite(census, "reports", "gold_table_census").orderBy("table_name")
 
 
-def census_matches(tables: dict[str, DataFrame]) -> bool:
-    """Silver, fact and flat view row counts agree."""
-    counts = [tables[n].agg(F.count(F.lit(1))).first()[0] for n in ("fact_sales", "sales_flat")]
-    return len(set(counts)) == 1
+def check_row_counts(silver: DataFrame, tables: dict[str, DataFrame]) -> None:
+    """Fail unless silver, the fact and the flat view have the same number of rows."""
+    counts = {"silver": silver.count(), **{n: tables[n].count() for n in ("fact_sales", "sales_flat")}}
+    if len(set(counts.values())) > 1:
+        raise ValueError(f"row counts differ after the refresh: {counts}")

@@ -12,12 +12,16 @@ then replaces it whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Error conditions of a read that finds no data, as opposed to storage that fails.
+NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 DEFAULT_DATABASES = {"bronze": "bronze", "silver": "silver", "gold": "gold", "reports": "reports"}
 
 
@@ -62,14 +66,18 @@ class Warehouse:
     def register(self, layer: str, name: str) -> DataFrame:
         """Register files already written at the table's location and return the table.
 
-        Partition folders (``key=value``) are discovered from storage.
+        Partition folders (``key=value``) are discovered from storage.  An entry
+        that already names this location is refreshed in place, so the table is
+        never missing from the catalog meanwhile.
         """
         self.ensure_database(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(layer, name)}")
-        self.spark.catalog.createTable(
-            f"{self.databases[layer]}.{name}", path=self.location(layer, name), source=self.format
-        )
         qualified = f"{self.databases[layer]}.{name}"
+        if self.exists(layer, name) and not self._is_here(layer, name):
+            self.spark.sql(f"DROP TABLE {self.table_name(layer, name)}")
+        if self.exists(layer, name):
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self.spark.catalog.createTable(qualified, path=self.location(layer, name), source=self.format)
         if any(c.isPartition for c in self.spark.catalog.listColumns(qualified)):
             self.spark.sql(f"ALTER TABLE {self.table_name(layer, name)} RECOVER PARTITIONS")
         return self.read(layer, name)
@@ -92,13 +100,29 @@ class Warehouse:
         return self.spark.read.format(self.format).load(self.location(layer, name))
 
     def has_files(self, layer: str, name: str) -> bool:
-        """True when data has been written at the table's location."""
+        """True when data has been written at the table's location; storage errors are raised."""
         try:
             self.read_files(layer, name).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in NO_DATA:
+                return False
+            raise
         return True
 
+    def stored(self, layer: str, name: str) -> DataFrame | None:
+        """The table as its files have it, or None when there are none.
+
+        What to merge with is decided by the data: a catalog can be new or have
+        lost an entry while the table is still there.
+        """
+        return self.read_files(layer, name) if self.has_files(layer, name) else None
+
+    def _is_here(self, layer: str, name: str) -> bool:
+        """Whether the catalog entry names this warehouse's location."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}").where("col_name = 'Location'").collect()
+        plain = [re.sub("^file:/+", "/", p.rstrip("/")) for p in (rows[0]["data_type"] if rows else "", self.location(layer, name))]
+        return plain[0] == plain[1]
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.databases[layer]}.{name}")
 

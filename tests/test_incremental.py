@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.plans import incremental
+from tessera.plans import gold, incremental
 from tessera.plans.bronze import load_time
 from tessera.plans.pipeline import SalesMart
 from tessera.plans.schema import RAW_COLUMNS
@@ -49,6 +49,7 @@ def test_incremental_load_survives_a_stop_and_reruns(spark, scratch):
     assert incremental.load_new_files(spark, landing, manifest, wh, as_of=t1) == ["a.csv"]
     incremental.load_new_files(spark, landing, manifest, wh, as_of=t2, stop_before_log=True)
     assert incremental.load_new_files(spark, landing, manifest, wh, as_of=t2) == ["b.csv"]
+    spark.sql("DROP TABLE inc_bronze.loaded_files")  # a new session may know no table
     assert incremental.load_new_files(spark, landing, manifest, wh) == ["c.csv"]
     assert incremental.load_new_files(spark, landing, manifest, wh) == []
     bronze = incremental.incremental_bronze(wh)
@@ -63,8 +64,15 @@ def test_upserts_equal_a_full_rebuild_in_any_batching(spark, small, scratch):
     files = [r[0] for r in bronze.select("file_id").distinct().orderBy(F.desc("file_id")).collect()]
     wh = Warehouse(spark, scratch, {k: f"ups_{k}" for k in ("bronze", "silver", "gold", "reports")})
     for f in files + files[:1]:
-        incremental.upsert_silver(spark, wh, bronze.where(F.col("file_id") == f), mart.platforms,
-                                  mart.publisher_groups, buckets=8)
+        for layer in ("silver", "gold"):  # the files decide what is there, not the catalog
+            wh.ensure_database(layer)
+            for table in spark.catalog.listTables(wh.databases[layer]):
+                spark.sql(f"DROP TABLE {wh.databases[layer]}.{table.name}")
+        changed, previous = incremental.upsert_silver(spark, wh, bronze.where(F.col("file_id") == f), mart.platforms,
+                                                      mart.publisher_groups, buckets=8)
+        incremental.upsert_gold(spark, wh, incremental.upserted_silver(wh), previous, changed, buckets=8)
+    fact, rebuilt = incremental.upserted_fact(wh), gold.build_fact(full)
+    assert fact.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(fact).count() == 0
     merged = incremental.upserted_silver(wh)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.bronze import HeaderMismatchError, ingest_bronze, read_export_files, validate_headers
+from tessera.plans.pipeline import check_row_counts
 from tessera.plans.schema import RAW_COLUMNS
 from tessera.sources.checksums import file_checksums
 from tessera.sources.delimited import inspect_csv
@@ -69,3 +70,29 @@ def test_checksums_match_hashlib(spark, scratch):
     for p in paths:
         data = open(p, "rb").read()
         assert got[os.path.basename(p)] == (hashlib.sha256(data).hexdigest(), len(data))
+
+
+def test_file_names_with_blanks_keep_their_lineage(spark, scratch):
+    name = "Sales (1980-2024) + more %41.csv"
+    path = write(scratch, name, [HEADER, ",".join(["x"] * len(RAW_COLUMNS))])
+    row = read_export_files(spark, path, manifest(spark, [name]), F.current_timestamp()).first()
+    assert (row["source_file"], row["file_id"], row["source_name"]) == (name, 1, "src")
+
+
+def test_header_field_may_hold_the_delimiter(spark, scratch):
+    path = write(scratch, "h.csv", ['a,"b, ""c""",d', "1,2,3"])
+    assert [r["column_name"] for r in inspect_csv(spark, path).orderBy("position").collect()] == ["a", 'b, "c"', "d"]
+
+
+def test_only_missing_data_counts_as_no_table(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    assert wh.stored("silver", "absent") is None
+    with pytest.raises(Exception):
+        Warehouse(spark, "nosuchstore://bucket").has_files("silver", "absent")
+
+
+def test_refresh_fails_when_row_counts_differ(spark):
+    rows = spark.range(3)
+    check_row_counts(rows, {"fact_sales": rows, "sales_flat": rows})
+    with pytest.raises(ValueError, match="row counts differ"):
+        check_row_counts(rows, {"fact_sales": rows.limit(2), "sales_flat": rows})
