@@ -14,7 +14,9 @@ tokens are stored, rare ones first, and a token known to one group opens none.
    the documents and not with their pairs.
 3. A second round with other centres joins what the first left apart.
 4. For every token that is still held by several groups, documents of
-   different groups are compared with each other, each pair once.
+   different groups are compared with each other, each pair once.  The token
+   must stand so early in both sets that enough others follow it to overlap: as
+   rare tokens come first, documents that have too much of their own share none.
 
 Pairs that cannot be similar enough by how their sets spread over hash ranges
 are dropped early.  Every link is checked on the full sets, and none is lost: two linked documents
@@ -36,8 +38,6 @@ from tessera.operators.graph import connected_components
 
 #: So many of the most frequent shingles are ordered by count, after all others.
 MOST_COMMON = 1 << 20
-#: The first tokens of a set are those of low hash, so only shingles below this are counted.
-COUNTED_BELOW = np.uint64(1 << 62)
 COUNTED_AT_ONCE = 1 << 21
 #: Hash ranges whose numbers of shingles are kept for each set.
 RANGES = 256
@@ -58,9 +58,8 @@ def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
 
         for batch in batches:
             for found in shingle_sets(batch["text"].tolist(), words):
-                low = found[:np.searchsorted(found, COUNTED_BELOW)]
-                held.append(low.copy())
-                size += len(low)
+                held.append(found)
+                size += len(found)
                 if size > COUNTED_AT_ONCE:
                     yield recurring()
                     held, size = [], 0
@@ -156,6 +155,11 @@ def near_sizes(percent: int, a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def enough_behind(percent: int, size: Column, place: Column, both: Column) -> Column:
+    """If the token at ``place`` is the first that two sets of ``both`` shingles together share, the rest can still overlap enough."""
+    return (size - place) * (100 + percent) >= both * percent
+
+
 def several_holders(tokens: DataFrame) -> DataFrame:
     """``(token, centre, size)`` of tokens held by more than one document; the centre has the smallest id."""
     return (tokens.groupBy("token").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("size"))
@@ -188,12 +192,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     alone = classes.select("content", "first.*").checkpoint()
     members = filled.select("id", "content").join(alone.select("content", F.col("id").alias("rep")), "content").select("id", "rep")
     spreads = alone.select("id", "spread")
-    tokens = alone.select(F.explode("tokens").alias("token"), "id", F.col("n_shingles").alias("n"))
+    tokens = alone.select(F.posexplode("tokens").alias("place", "token"), "id", F.col("n_shingles").alias("n"))
 
     shared = tokens.join(several_holders(tokens).select("token"), "token")
     band = F.floor(F.log("n") / F.lit(math.log(100 / percent) + 1e-9))
-    sized = shared.select(F.explode(F.array(band, band + 1)).alias("band"), "token", "id", "n").select(
-        F.xxhash64("token", "band").alias("token"), "id", "n").checkpoint()
+    sized = shared.select(F.explode(F.array(band, band + 1)).alias("band"), "token", "id", "n", "place").select(
+        F.xxhash64("token", "band").alias("token"), "id", "n", "place").checkpoint()
     held = sized.join(several_holders(sized), "token").checkpoint()
 
     first = held.where((F.col("id") != F.col("centre")) & near_sizes(percent, F.col("n"), F.col("size"))).select(F.col("id").alias("src"), F.col("centre").alias("dst")).distinct()
@@ -207,10 +211,13 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = links.unionByName(compare(second, spreads, texts, words, percent)).checkpoint()
 
     still = grouped(apart.drop("group"), connected_components(links)).checkpoint()
-    other = still.select("token", *[F.col(c).alias(f"_{c}") for c in ("id", "group", "n")])
-    third = (still.join(other, "token")
-             .where((F.col("id") < F.col("_id")) & (F.col("group") != F.col("_group")) & near_sizes(percent, F.col("n"), F.col("_n")))
-             .select(F.col("id").alias("src"), F.col("_id").alias("dst")).distinct())
+    smaller = still.where(enough_behind(percent, F.col("n"), F.col("place"), 2 * F.col("n"))).select(
+        "token", *[F.col(c).alias(f"_{c}") for c in ("id", "group", "n", "place")])
+    both = F.col("n") + F.col("_n")
+    third = (still.join(smaller, "token")
+             .where((F.struct("_n", "_id") < F.struct("n", "id")) & (F.col("group") != F.col("_group"))
+                    & enough_behind(percent, F.col("n"), F.col("place"), both) & enough_behind(percent, F.col("_n"), F.col("_place"), both))
+             .select(F.least("id", "_id").alias("src"), F.greatest("id", "_id").alias("dst")).distinct())
     links = links.unionByName(compare(third, spreads, texts, words, percent))
 
     same = members.where("id <> rep").select(F.col("id").alias("src"), F.col("rep").alias("dst"))
