@@ -2,89 +2,36 @@
 
 For files ordered by receipt time, "how many files received earlier carry a
 later snapshot" is a two-dimensional dominance count.  A self-join would emit
-every pair; instead rows are cut into receipt-time blocks at approximate
-quantiles (a bounded list of boundaries), and
+every pair; instead the times are compared bit by bit.  Two different times
+agree down to some bit, where the earlier one has 0 and the later one 1.  So for
+each bit, rows are grouped by the bits above it, and every row with a 1 is given
+the number of rows with a 0 and a later day.
 
-* rows of earlier blocks are counted from a histogram of (block, day) — its
-  size is bounded by blocks × distinct days, checked before it is shipped to
-  the tasks;
-* rows of the same block are counted inside one task, by sweeping the block
-  in receipt order with a Fenwick tree over days (numpy), O(m log days).
-
-The number of blocks grows with the input so that a block stays small.
+Each row is counted once a bit.  The counts are first summed by day, so a running
+sum reads no more rows than there are days, whatever the number of rows.
 """
 
 from __future__ import annotations
 
-import math
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest (block, day) histogram shipped to every task.
-MAX_HISTOGRAM_CELLS = 5_000_000
-
-
-def _fenwick_sweep(times: np.ndarray, days: np.ndarray, n_days: int) -> np.ndarray:
-    """Per row: rows with a strictly smaller time and a strictly larger day index."""
-    order = np.argsort(times, kind="stable")
-    tree = np.zeros(n_days + 1, dtype=np.int64)
-    inserted = 0
-    out = np.zeros(len(times), dtype=np.int64)
-    i = 0
-    while i < len(order):
-        j = i
-        while j < len(order) and times[order[j]] == times[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            idx, acc = days[k] + 1, 0
-            while idx > 0:
-                acc += tree[idx]
-                idx -= idx & -idx
-            out[k] = inserted - acc
-        for k in order[i:j]:
-            idx = days[k] + 1
-            while idx <= n_days:
-                tree[idx] += 1
-                idx += idx & -idx
-        inserted += j - i
-        i = j
-    return out
-
-
-def later_but_earlier_counts(rows: DataFrame, id_col: str, time_col: str, day_col: str,
-                             rows_per_block: int = 200_000) -> DataFrame:
-    """``(id, count)``: rows with an earlier ``time_col`` and a later ``day_col``, for every row."""
-    spark = rows.sparkSession
-    base = rows.select(F.col(id_col).alias("_id"), F.unix_micros(time_col).alias("_t"),
-                       F.unix_date(day_col).alias("_d"))
-    total = base.count()
-    if total == 0:
-        return spark.createDataFrame([], f"{id_col} bigint, count bigint")
-    blocks = max(1, math.ceil(total / rows_per_block))
-    bounds = sorted(set(base.approxQuantile("_t", [i / blocks for i in range(1, blocks)], 0.0001))) if blocks > 1 else []
-    boundary = F.array(*[F.lit(int(b)).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    blocked = base.withColumn("_b", F.size(F.filter(boundary, lambda x: x < F.col("_t"))))
-    days = [r[0] for r in base.select("_d").distinct().orderBy("_d").collect()]
-    n_blocks = len(bounds) + 1
-    if n_blocks * len(days) > MAX_HISTOGRAM_CELLS:
-        raise ValueError("histogram of blocks by days is too large to ship; raise rows_per_block")
-    day_index = {d: i for i, d in enumerate(days)}
-    hist = np.zeros((n_blocks, len(days)), dtype=np.int64)
-    for r in blocked.groupBy("_b", "_d").count().collect():
-        hist[r["_b"], day_index[r["_d"]]] = r["count"]
-    # earlier[b, i]: rows in blocks before b whose day index is above i.
-    above = np.cumsum(hist[:, ::-1], axis=1)[:, ::-1]
-    above = np.concatenate([above[:, 1:], np.zeros((n_blocks, 1), dtype=np.int64)], axis=1)
-    earlier = np.concatenate([np.zeros((1, len(days)), dtype=np.int64), np.cumsum(above, axis=0)[:-1]], axis=0)
-    shared = spark.sparkContext.broadcast((earlier, np.array(days, dtype=np.int64)))
-
-    def count_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        early, known_days = shared.value
-        idx = np.searchsorted(known_days, pdf["_d"].to_numpy())
-        within = _fenwick_sweep(pdf["_t"].to_numpy(), idx, len(known_days))
-        cross = early[pdf["_b"].to_numpy(), idx]
-        return pd.DataFrame({id_col: pdf["_id"].to_numpy(), "count": within + cross})
 
-    return blocked.groupBy("_b").applyInPandas(count_block, f"{id_col} bigint, count bigint")
+def later_but_earlier_counts(rows: DataFrame, id_col: str, time_col: str, day_col: str) -> DataFrame:
+    """``(id, count)``: rows with an earlier ``time_col`` and a later ``day_col``, for every row.
+
+    A row without a time or day has a count of 0 and counts for no other row.
+    """
+    base = rows.select(F.col(id_col).alias("_id"), F.unix_micros(time_col).alias("_t"), F.unix_date(day_col).alias("_d"))
+    first, last = base.agg(F.min("_t"), F.max("_t")).first()
+    bits = max(1, ((last or 0) - (first or 0)).bit_length())
+    since = F.col("_t") - F.lit(first or 0)
+    compared = base.select("_id", "_d", since.alias("_t"), F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("_bit")).select(
+        "_id", "_d", "_bit", F.expr("shiftright(_t, _bit + 1)").alias("_above"), F.expr("shiftright(_t, _bit) & 1").alias("_late"))
+    by_day = compared.where("_d is not null and _above is not null").groupBy("_bit", "_above", "_d").agg(
+        F.count_if(F.col("_late") == 0).alias("_early"))
+    later_days = Window.partitionBy("_bit", "_above").orderBy(F.desc("_d")).rowsBetween(Window.unboundedPreceding, -1)
+    overtaking = by_day.select("_bit", "_above", "_d", F.sum("_early").over(later_days).alias("_n")).where("_n > 0").withColumn(
+        "_late", F.lit(1).cast("bigint"))
+    return compared.join(overtaking, ["_bit", "_above", "_d", "_late"], "left").groupBy(F.col("_id").alias(id_col)).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("count"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from tessera.operators.dominance import _fenwick_sweep, later_but_earlier_counts
+from pyspark.sql import functions as F
+
+from tessera.operators.dominance import later_but_earlier_counts
 from tessera.operators.graph import connected_components
 from tessera.plans import analytics
 from tessera.plans.pipeline import SalesMart
@@ -40,26 +42,32 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def test_fenwick_sweep_matches_pairs():
-    rnd = random.Random(3)
-    times = [rnd.randint(0, 20) for _ in range(200)]
-    days = [rnd.randint(0, 9) for _ in range(200)]
-    import numpy as np
-
-    got = _fenwick_sweep(np.array(times), np.array(days), 10)
-    want = [sum(1 for j in range(200) if times[j] < times[i] and days[j] > days[i]) for i in range(200)]
-    assert list(got) == want
-
-
-def test_dominance_counts_across_blocks(spark):
+def test_dominance_counts_match_pairs(spark):
     rnd = random.Random(9)
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(i, base + dt.timedelta(hours=rnd.randint(0, 300)), (base + dt.timedelta(days=rnd.randint(0, 40))).date())
             for i in range(400)]
-    df = spark.createDataFrame(rows, "id bigint, t timestamp, d date")
-    got = {r["id"]: r["count"] for r in later_but_earlier_counts(df, "id", "t", "d", rows_per_block=37).collect()}
+    odd = [(400, None, rows[0][2]), (401, rows[0][1], None), (402, None, None)]
+    df = spark.createDataFrame(rows + odd, "id bigint, t timestamp, d date")
+    got = {r["id"]: r["count"] for r in later_but_earlier_counts(df, "id", "t", "d").collect()}
     want = {i: sum(1 for j, t2, d2 in rows if t2 < t and d2 > d) for i, t, d in rows}
-    assert got == want
+    assert got == want | {400: 0, 401: 0, 402: 0}
+    same_time = df.where("id < 5").withColumn("t", F.lit(base))
+    assert {r["count"] for r in later_but_earlier_counts(same_time, "id", "t", "d").collect()} == {0}
+    assert later_but_earlier_counts(df.where("id < 0"), "id", "t", "d").count() == 0
+
+
+def test_late_files_and_their_lag(spark):
+    utc = dt.timezone.utc
+    manifest = spark.createDataFrame([
+        (1, "a.csv", dt.date(2024, 1, 1), dt.datetime(2024, 1, 9, 23, 59, tzinfo=utc)),
+        (2, "b.csv", dt.date(2024, 1, 2), dt.datetime(2024, 1, 3, tzinfo=utc)),
+        (3, "c.csv", dt.date(2024, 1, 5), dt.datetime(2024, 1, 5, tzinfo=utc)),
+        (4, "never arrived.csv", dt.date(2024, 1, 8), dt.datetime(2024, 1, 2, tzinfo=utc)),
+    ], "file_id bigint, file_name string, snapshot_date date, received_at timestamp")
+    listings = spark.createDataFrame([(1,), (1,), (2,), (3,)], "file_id bigint")
+    got = [(r["file_id"], r["lag_days"], r["overtaken_by"]) for r in analytics.late_files(manifest, listings).collect()]
+    assert got == [(1, 8, 2)]
 
 
 def test_title_clusters_link_spellings_and_images(spark):
