@@ -19,7 +19,7 @@ from tessera.plans import analytics, gold, incremental, models, quality, reports
 from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
 from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
-from tessera.session import dataset_tag, scratch_folder
+from tessera.session import checkpoint_root, dataset_tag, scratch_folder
 from tessera.sources.tables import DEFAULT_DATABASES, Warehouse, table_detail
 
 
@@ -34,6 +34,7 @@ def job_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _mart(spark: SparkSession, folder: str) -> SalesMart:
+    checkpoint_root(spark)
     return SalesMart.from_folder(spark, folder)
 
 
