@@ -23,9 +23,9 @@ def _bit(column: str) -> Column:
 def maybe_wanted(table: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """The rows of ``table`` whose ``column`` is among ``ids``, and a few others."""
     words = (ids.select(_bit(column).alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits")).toPandas())
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits")).toArrow())
     array = np.zeros(BITS // 64, np.int64)
-    array[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    array[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = table.sparkSession.sparkContext.broadcast(array)
 
     @F.pandas_udf("boolean")

@@ -74,10 +74,10 @@ def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
         if kept > MOST_COMMON:
             least = n + 1
             break
-    rows = counted.where(F.col("n") >= least).toPandas()
-    shingle = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    rows = counted.where(F.col("n") >= least).toArrow()  # a row object for each would fill the driver
+    shingle = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingle)
-    return shingle[order], rows["n"].to_numpy(np.int64)[order]
+    return shingle[order], rows["n"].to_numpy()[order]
 
 
 def describe_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
