@@ -8,11 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.profile import cardinality_profile
 from tessera.plans.schema import BRONZE_COLUMNS, RAW_COLUMNS
 from tessera.sources.delimited import header_mismatches, inspect_csv, read_raw_csv
 from tessera.sources.tables import Warehouse
 
 
+#: Raw columns whose distinct values the profile of bronze counts.
+RAW_DISTINCT = {"distinct_titles": "title", "distinct_consoles": "console",
+                "distinct_genres": "genre", "distinct_publishers": "publisher"}
+
+
 class HeaderMismatchError(ValueError):
     """An export file's header is not the declared 14 columns in order."""
 
@@ -78,7 +84,9 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str], manifest:
 def ingest_bronze(spark: SparkSession, paths: str | Sequence[str], manifest: DataFrame,
                   warehouse: Warehouse, loaded_at: dt.datetime | None = None,
                   table: str = "raw_sales") -> DataFrame:
-    """Validate headers, load every export file and replace the bronze table."""
+    """Validate headers, load every export file, replace the bronze table and its profile of rows and distinct values."""
     validate_headers(spark, paths)
     rows = read_export_files(spark, paths, manifest, load_time(loaded_at))
-    return warehouse.overwrite(rows, "bronze", table)
+    stored = warehouse.overwrite(rows, "bronze", table)
+    warehouse.overwrite(cardinality_profile(stored, RAW_DISTINCT), "reports", f"{table}_profile")
+    return stored

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
 from tessera.plans import analytics, gold, incremental, models, quality, reports
+from tessera.plans.bronze import RAW_DISTINCT
 from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
 from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
@@ -61,9 +62,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver, then write the dimensions and fact and publish the flat view; return the fact."""
     wh = job_warehouse(spark, folder)
     silver = refresh_silver(_mart(spark, folder), wh)["silver"]
-    tables = refresh_gold(silver, wh)
-    table_detail(spark, wh.table_name("gold", "fact_sales"))
-    return tables["fact_sales"]
+    return refresh_gold(silver, wh)["fact_sales"]
 
 
 def sales_flat_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,22 +122,18 @@ def bronze_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows and exact distinct raw titles, consoles, genres and publishers."""
     from tessera.operators.profile import cardinality_profile
 
-    return cardinality_profile(_mart(spark, folder).bronze, _RAW_DISTINCT)
+    return cardinality_profile(_mart(spark, folder).bronze, RAW_DISTINCT)
 
 
 def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """As bronze_cardinality_profile, with HyperLogLog++ distinct counts."""
     from tessera.operators.profile import cardinality_profile
 
-    return cardinality_profile(_mart(spark, folder).bronze, _RAW_DISTINCT, approximate=True)
-
-
-_RAW_DISTINCT = {"distinct_titles": "title", "distinct_consoles": "console",
-                 "distinct_genres": "genre", "distinct_publishers": "publisher"}
+    return cardinality_profile(_mart(spark, folder).bronze, RAW_DISTINCT, approximate=True)
 
 
 def silver_null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.silver_null_profile(_mart(spark, folder).silver)
+    return quality.silver_null_profile(_mart(spark, folder).silver).orderBy(F.desc("null_count"), "column_name")
 
 
 def null_profile_top15(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,15 +185,15 @@ def quality_flags_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_decade_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.platform_leaders(_mart(spark, folder).flat, 5, "kept")
+    return reports.platform_leaders(_mart(spark, folder).flat, 5, "kept").orderBy("decade", F.desc("sales"), "platform")
 
 
 def platform_decade_share_of_decade(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.platform_leaders(_mart(spark, folder).flat, 5, "all")
+    return reports.platform_leaders(_mart(spark, folder).flat, 5, "all").orderBy("decade", F.desc("sales"), "platform")
 
 
 def decade_regional_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.regional_sales(_mart(spark, folder).flat)
+    return reports.regional_sales(_mart(spark, folder).flat).orderBy("decade")
 
 
 def genre_publisher_top10(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,11 +201,11 @@ def genre_publisher_top10(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publisher_period_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.publisher_share(_mart(spark, folder).flat, DECADE_PERIODS, 5, "publisher")
+    return reports.publisher_share(_mart(spark, folder).flat, DECADE_PERIODS, 5, "publisher").orderBy("period", F.desc("sales"), "publisher")
 
 
 def publisher_group_period_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.publisher_share(_mart(spark, folder).flat, DECADE_PERIODS, 5, "publisher_group")
+    return reports.publisher_share(_mart(spark, folder).flat, DECADE_PERIODS, 5, "publisher_group").orderBy("period", F.desc("sales"), "publisher_group")
 
 
 def publisher_concentration(spark: SparkSession, folder: str) -> DataFrame:

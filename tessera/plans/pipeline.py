@@ -92,7 +92,7 @@ def refresh_silver(mart: SalesMart, warehouse: Warehouse, bronze: DataFrame | No
 
 
 def refresh_gold(silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write the five dimensions and the fact, publish the flat view, count the tables."""
+    """Write the five dimensions and the fact, publish the flat view, report row counts and the fact's storage."""
     tables: dict[str, DataFrame] = {}
     for name, dim in gold.build_dimensions(silver).items():
         tables[name] = warehouse.overwrite(dim, "gold", name)
@@ -101,7 +101,8 @@ def refresh_gold(silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame
     tables["sales_flat"] = warehouse.publish_view(
         "gold", "sales_flat", gold.flat_view_sql(names["fact_sales"], names)
     )
-    tables["census"] = gold.gold_census(tables)
+    tables["census"] = warehouse.overwrite(gold.gold_census(tables), "reports", "gold_table_census")
+    warehouse.overwrite(fact_storage_detail(warehouse), "reports", "fact_storage_detail")
     return tables
 
 
@@ -121,8 +122,7 @@ def full_refresh(spark: SparkSession, export_paths: str | Sequence[str], mart: S
     silver = refresh_silver(mart, warehouse, bronze=bronze)["silver"]
     tables = refresh_gold(silver, warehouse)
     check_row_counts(silver, tables)
-    census = tables["census"]
-    return warehouse.overwrite(census, "reports", "gold_table_census").orderBy("table_name")
+    return tables["census"].orderBy("table_name")
 
 
 def check_row_counts(silver: DataFrame, tables: dict[str, DataFrame]) -> None:
