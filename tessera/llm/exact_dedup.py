@@ -52,7 +52,7 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
            .select(F.sha2("_text", 256).alias("text_sha256"), "_hot_keep", "_hot_size"))
     spread = F.ceil(F.coalesce("_hot_size", F.lit(0)) * HOT_SHARE / F.lit(max(rows, 1)))
     placed = (keyed.join(F.broadcast(hot), "text_sha256", "left")
-              .withColumn("_start", F.lower(F.substring(text_column, 1, 16)))
+              .withColumn("_start", fold_ascii(F.substring(text_column, 1, 16)))
               .withColumn("_part", F.pmod(F.xxhash64(id_column), F.greatest(spread, F.lit(1)))))
 
     sorted_content = placed.repartitionByRange("_start", "text_sha256", "_part").withColumn("_text", folded)

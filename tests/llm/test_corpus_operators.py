@@ -62,6 +62,13 @@ def test_exact_duplicates(spark, keep):
     assert exact_dedup.drop_duplicates(_docs(spark, texts)).count() == len(groups)
 
 
+def test_exact_duplicates_of_rare_texts(spark):
+    texts = [None, "", "Two É", "two É", None, "", None, *map(str, range(1500))]  # no text has enough copies to be spread
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.mark_duplicates(_docs(spark, texts)).collect()}
+    assert {i: found[i] for i in range(8)} == {
+        0: (0, 5, True), 1: (0, 5, False), 2: (2, 2, True), 3: (2, 2, False), **{i: (0, 5, False) for i in (4, 5, 6)}, 7: (7, 1, True)}
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates(spark, words, percent):
     texts = _texts()
