@@ -18,7 +18,7 @@ def shingle_sets(texts, words: int) -> Iterator[np.ndarray]:
         n = len(found.hashes)
         rolled = np.zeros(n, np.uint64)
         for k in range(words):  # shingles that reach into the next text are not used below
-            rolled[:n - k] = rolled[:n - k] * _STEP + found.hashes[k:]
+            rolled[:max(n - k, 0)] = rolled[:max(n - k, 0)] * _STEP + found.hashes[k:]
         rolled = mix(rolled)
         for a, b in zip(found.first[:-1], found.first[1:], strict=True):
             if b - a >= words:

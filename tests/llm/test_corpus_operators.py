@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import exact_dedup, jaccard_join, language_model, mixing, packing, quality, vector_dedup
+from tessera.llm.shingles import shingle_sets
 from tessera.llm.tokens import WordEncoder
 
 SCHEMA = "doc_id long, text string, source string, size long, kept boolean"
@@ -83,6 +84,13 @@ def test_near_duplicates(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_shingles_of_a_short_text_alone():
+    texts = ["", "a", "a b", "a b c", "a b c d", "a b c d e"]
+    together = [s.tolist() for s in shingle_sets(texts, 5)]
+    assert [s.tolist() for t in texts for s in shingle_sets([t], 5)] == together
+    assert [len(s) for s in together] == [0, 1, 1, 1, 1, 1]
+
+
 def test_mix_meets_targets(spark):
     texts = [" ".join(["w"] * (5 + i % 40)) for i in range(900)] + [None, ""]
     docs = _docs(spark, texts)
