@@ -48,6 +48,16 @@ def iban_valid(value: Column) -> Column:
                 lambda v: F.length(v).between(15, 34) & (remainder(v) == 1))
 
 
+#: Length of an account number by country, also where numbers are in use but not registered.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ DZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+
+
 @dataclass(frozen=True)
 class PersonalRule:
     """A kind of personal data; ``score`` is raised when a context word stands just before the match."""
@@ -68,7 +78,7 @@ DEFAULT_RULES = (
     PersonalRule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.5, r"\bip\b|address|host|server", address_parts),
     PersonalRule("card", r"[0-9](?:[\x20-]?[0-9])++", 0.6, r"card|visa|credit|payment", luhn_valid),
     PersonalRule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.5, r"phone|tel|call|mobile|fax", phone_length),
-    PersonalRule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    PersonalRule("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
                  0.6, r"iban|account|bank", iban_valid),
     PersonalRule("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"ssn|social security"),
 )
