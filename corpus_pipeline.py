@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources by weight: a document taken several times is repeated, one taken in part is cut."""
     prepare_session(spark)
-    return mixing.take_mix(docs, mixing.mix_sources(docs))
+    return mixing.take_mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -77,16 +77,19 @@ def apportion(parties: DataFrame, votes: str, seats: str, group: list[str]) -> D
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights=WEIGHTS, block_words: int = 128, most_repeats: int = 3, seed: int = 7) -> DataFrame:
+                weights=WEIGHTS, block_words: int = 128, most_repeats: int = 3, seed: int = 7,
+                whole_rows: bool = False) -> DataFrame:
     """``(id, size, source_size, target, taken)``: how many of each document's words the mix takes.
 
     ``taken`` counts repeats: twice the size means two whole copies.  Only the
     document at the end of a shard's last block is taken in part.  Documents
     without words give none; the null source is a source of its own; rows that
     repeat an id each count.  The same rows, seed and weights give the same mix.
+    With ``whole_rows`` each document's own row comes along as a struct ``row``.
     """
-    sizes = docs.select(F.col(id_column).alias("_id"), F.col(source_column).alias("source"),
-                        count_words(F.col(text_column)).alias("size")).checkpoint()
+    measured = docs.select(F.col(id_column).alias("_id"), F.col(source_column).alias("source"), count_words(F.col(text_column)).alias("size"),
+                           F.xxhash64(text_column).alias("_content"), F.struct(*docs.columns).alias("row"))
+    sizes = measured.drop("row").checkpoint()
     targets = source_targets(sizes, weights, most_repeats)
     all_rows = Window.partitionBy()
     blocks = F.round(F.sum("target").over(all_rows) / block_words).cast("bigint")
@@ -94,36 +97,39 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "shards", F.ceil(F.col("rows") / F.greatest(F.lit(SHARD_DOCUMENTS), F.col("_all") / MOST_SHARDS))).drop("_all"),
         "target", "blocks", []).drop("blocks").checkpoint()
 
-    def same_source(other: DataFrame) -> Column:
-        return sizes["source"].eqNullSafe(other["_source"])
+    named = F.broadcast(quotas.withColumnRenamed("source", "_source"))
 
-    named = quotas.withColumnRenamed("source", "_source")
-    order = F.xxhash64(F.lit(seed), "_id")
-    dealt = sizes.join(named, same_source(named)).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "_id"), F.col("shards")))
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").cast("double").alias("votes"), F.max("won").alias("seats"))
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+            "shard", F.pmod(F.xxhash64(F.lit(seed + 1), "_id", "_content"), F.col("shards")))
+
+    order = F.xxhash64(F.lit(seed), "_id", "_content")
+    shards = deal(sizes).groupBy("source", "shard").agg(F.sum("size").cast("double").alias("votes"), F.max("won").alias("seats"))
     won = apportion(shards, "votes", "seats", ["source"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), F.col("won").alias("_blocks"),
         F.col("votes").cast("bigint").alias("_line"))
-    line = Window.partitionBy("source", "shard").orderBy(order, "_id", "size")
-    placed = dealt.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    line = Window.partitionBy("source", "shard").orderBy(order, "_id", "size", "_content")
+    placed = deal(measured if whole_rows else sizes).withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     given = F.least(F.col("_blocks") * block_words, F.col("_line") * most_repeats)
     rounds = F.when(F.col("_line") > 0, F.floor(given / F.col("_line"))).otherwise(0)
     partial = F.greatest(F.lit(0), F.least(F.col("size"), given - rounds * F.col("_line") - F.col("_end") + F.col("size")))
-    return (placed.drop("_source").join(won, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
+    return (placed.drop("_source").join(F.broadcast(won), F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
             .select(F.col("_id").alias(id_column), "size", "source_size", "target",
-                    (rounds * F.col("size") + partial).cast("bigint").alias("taken")))
+                    (rounds * F.col("size") + partial).cast("bigint").alias("taken"), *["row"] * whole_rows))
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents as the mix takes them, with their own columns.
+def take_mix(docs: DataFrame, text_column: str = "text", **settings) -> DataFrame:
+    """The documents as ``mix_sources`` takes them with the same settings, with their own columns.
 
     A document taken n times over comes n times; the part beyond whole copies is
     its first words, up to the white space before the next.  Other columns stay as they are.
+    Each row gives its own words, also where ids are null or repeated.
     """
-    taken = mix.where("taken > 0").select(F.col(id_column).alias("_mix_id"), F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
-    whole, rest = F.floor(F.col("_mix_taken") / F.col("_mix_size")), F.col("_mix_taken") % F.col("_mix_size")
+    mix = mix_sources(docs, text_column=text_column, whole_rows=True, **settings).where("taken > 0")
+    whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     parts = F.concat(F.array_repeat(F.lit(0).cast("bigint"), whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array()))
-    spread = docs.join(taken, F.col(id_column) == F.col("_mix_id")).withColumn("_mix_words", F.explode(parts))
-    words = F.regexp_extract_all(F.col(text_column), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(F.col("_mix_words") > 0, F.array_join(F.slice(words, F.lit(1), F.col("_mix_words").cast("int")), "")).otherwise(F.col(text_column))
-    return spread.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns])
+    spread = mix.select("row", F.explode(parts).alias("part"))
+    full = F.col("row")[text_column]
+    words = F.regexp_extract_all(full, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.when(F.col("part") > 0, F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), "")).otherwise(full)
+    return spread.select(*[(text if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -105,10 +105,17 @@ def test_mix_meets_targets(spark):
         target[source[r["doc_id"]]] = r["target"]
     assert math.isclose(sum(target.values()), sum(r["size"] for r in rows))
     assert all(abs(taken[s] - target[s]) <= 128 for s in target)
-    given = mixing.take_mix(docs, mix)
+    given = mixing.take_mix(docs)
     assert given.columns == docs.columns and sum(len(_words(r["text"])) for r in given.collect()) == sum(taken.values())
 
 
+def test_mix_takes_each_row_once_when_ids_are_null_or_shared(spark):
+    texts = [" ".join([f"w{i}"] * (i + 1)) for i in range(30)]
+    docs = spark.createDataFrame([(None if i % 3 else 7, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    given = mixing.take_mix(docs, block_words=1).collect()  # a single source gives every text once
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in given) == sorted((0 if i % 3 else 7, t) for i, t in enumerate(texts))
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
