@@ -1,8 +1,10 @@
 """Packing documents into training sequences by lexical retrieval.
 
 A document longer than a sequence gives its full windows as they are.  What is
-left of each document is dealt to shards, each with a BM25 inverted index over
-token ids.  Within a shard a seed document opens a sequence, the index returns
+left of each document is put in the order of its highest-weighted BM25 terms, and
+this order is cut into shards, each with a BM25 inverted index over token ids: texts
+with the same leading terms meet in one index, and where very many share a term, the
+next terms divide them.  Within a shard a seed document opens a sequence, the index returns
 its best unused neighbours, and these fill the rest of the window in order; the
 last one is cut to fit, and what remains of it is the next seed.  So related
 texts share a window and only a shard's last sequence is padded.
@@ -11,6 +13,7 @@ texts share a window and only a shard's last sequence is padded.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,10 @@ from tessera.llm.tokens import WordEncoder
 END_ID = 0
 #: Remainders in a shard, on average; bounds a task's memory and the search for neighbours.
 SHARD_DOCUMENTS = 1000
+#: The order of content is cut at sampled splitters into at most this many parts, and these into shards.
+MOST_PARTS = 4096
+SAMPLES_PER_PART = 32
+KEY_TERMS = 6
 K1, B = 1.2, 0.75
 
 
@@ -49,6 +56,29 @@ def tokenize_pieces(docs: DataFrame, window: int, folder: str | None, keep_ids:
     return docs.mapInPandas(pieces, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, full boolean, ids binary")
 
 
+def term_weights(count, frequency, length, documents: int, mean_length: float) -> np.ndarray:
+    """BM25 weights of terms that occur ``count`` times in texts of ``length`` and in ``frequency`` documents."""
+    rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+    return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+
+
+def content_key(ids: np.ndarray, tie: int, frequency: np.ndarray, documents: int, mean_length: float) -> bytes:
+    """The text's highest-weighted terms that other texts have too, then ``tie``, as bytes that sort in this order.
+
+    Terms with at least half of the greatest weight come first, the most widespread
+    leading, so that small differences in weight don't part related texts.
+    """
+    terms, count = np.unique(ids, return_counts=True)
+    shared = frequency[terms] > 1
+    terms, count = terms[shared], count[shared]
+    weight = term_weights(count, frequency[terms], len(ids), documents, mean_length)
+    leading = np.zeros(KEY_TERMS, ">u4")
+    best = np.argsort(-weight, kind="stable")[:KEY_TERMS]
+    weak = weight[best] < weight[best].max(initial=0) / 2
+    leading[:len(best)] = terms[best[np.lexsort((terms[best], -frequency[terms[best]], weak))]]
+    return leading.tobytes() + (tie % (1 << 64)).to_bytes(8, "big")
+
+
 class Neighbours:
     """BM25 index over a shard's texts, with the corpus's document frequencies."""
 
@@ -58,8 +88,7 @@ class Neighbours:
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in terms])
         term, count = np.concatenate(terms).astype(np.int64), np.concatenate(counts)
         length = np.array([len(t) for t in texts])[owner]
-        rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
-        weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+        weight = term_weights(count, frequency[term], length, documents, mean_length)
         order = np.argsort(term, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(frequency) + 1))
@@ -136,32 +165,67 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     frequency[totals["term"].to_numpy(np.int64)] = totals["n"]
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
+    def weighted_terms(batches):
+        """Adds each text's place in the order of content."""
+        for batch in batches:
+            keys = [content_key(np.frombuffer(ids, encoder_type), tie, shared.value, documents, mean_length)
+                    for ids, tie in zip(batch["ids"], batch["tie"], strict=True)]
+            yield batch.assign(key=keys)
+
+    tied = rests.withColumn("tie", F.xxhash64("id", "start", "doc_tokens", "ids"))
+    parts = min(MOST_PARTS, max(1, round(documents / SHARD_DOCUMENTS)))
+    every = max(1, documents // (parts * SAMPLES_PER_PART))
+    sample = (tied.where(F.pmod("tie", F.lit(every)) == 0).select("ids", "tie")
+              .mapInPandas(weighted_terms, "ids binary, tie long, key binary").select("key").toPandas() if parts > 1 else None)
+    ordered = sorted(map(bytes, sample["key"])) if parts > 1 else []
+    splitters = [ordered[len(ordered) * i // parts] for i in range(1, parts)] if ordered else []
+
+    def place(batches):
+        for batch in weighted_terms(batches):
+            yield batch.assign(part=[bisect_right(splitters, k) for k in batch["key"]])
+
     def as_numbers(ids) -> np.ndarray | None:
         return np.frombuffer(ids, encoder_type).astype(np.int32) if keep_ids else None
 
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["id", "start", "doc_tokens"], kind="stable")
-        full, rest = shard[shard["full"]], shard[~shard["full"]]
-        columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-        base = int(shard["shard"].iloc[0]) << 32
-        whole = full.assign(sequence_id=base + np.arange(len(full)), offset=0)[columns]
-        whole["ids"] = [as_numbers(i) for i in whole["ids"]]
-        if not len(rest):
-            return whole
+    columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+
+    def pack_shard(rest: pd.DataFrame, base: int) -> pd.DataFrame:
         ids = [np.frombuffer(i, encoder_type) for i in rest["ids"]]
         placed = fill_windows(ids, Neighbours(ids, shared.value, documents, mean_length), window)
         at, start, length, sequence, offset = (np.array(c, np.int64) for c in zip(*placed, strict=True))
-        parts = [ids[i][a:a + n] for i, a, n in zip(at, start, length, strict=True)]
-        cut = pd.DataFrame({
+        pieces = [ids[i][a:a + n] for i, a, n in zip(at, start, length, strict=True)]
+        return pd.DataFrame({
             "id": rest["id"].to_numpy()[at], "start": rest["start"].to_numpy()[at] + start, "length": length,
-            "ids_crc32": [checksum(p) for p in parts], "doc_tokens": rest["doc_tokens"].to_numpy()[at],
-            "sequence_id": base + len(full) + sequence, "offset": offset, "ids": [as_numbers(p) for p in parts]})
-        return pd.concat([whole, cut]) if len(whole) else cut
+            "ids_crc32": [checksum(p) for p in pieces], "doc_tokens": rest["doc_tokens"].to_numpy()[at],
+            "sequence_id": base + sequence, "offset": offset, "ids": [as_numbers(p) for p in pieces]})[columns]
+
+    def pack(batches):
+        """Packs each part's texts, which come in the order of content, shard by shard."""
+        held, part, base = None, None, 0
+        for batch in batches:
+            for number, rows in batch.groupby("part", sort=True):
+                if number != part:
+                    if held is not None:
+                        yield pack_shard(held, base)
+                    held, part, base = None, number, int(number) << 40
+                held = rows if held is None else pd.concat([held, rows])
+                while len(held) > 2 * SHARD_DOCUMENTS:  # never leaves a small shard at the end of a part
+                    packed = pack_shard(held.iloc[:SHARD_DOCUMENTS], base)
+                    yield packed
+                    held, base = held.iloc[SHARD_DOCUMENTS:], int(packed["sequence_id"].max()) + 1
+        if held is not None:
+            yield pack_shard(held, base)
+
+    def number_windows(batches):
+        for batch in batches:
+            yield batch.assign(ids=[as_numbers(i) for i in batch["ids"]])[columns]
 
     kind = docs.schema[id_column].dataType.simpleString()
-    shards = max(1, round(documents / SHARD_DOCUMENTS))
-    packed = (pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start", "doc_tokens", "ids"), F.lit(shards)))
-              .groupBy("shard").applyInPandas(pack, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-                                                    "sequence_id long, offset long, ids array<int>"))
+    result = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    dealt = (tied.select("id", "start", "doc_tokens", "ids", "tie")
+             .mapInPandas(place, f"id {kind}, start long, doc_tokens long, ids binary, tie long, key binary, part int")
+             .repartition("part").sortWithinPartitions("part", "key", "id", "start"))
+    whole = pieces.where("full").withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint"))
+    packed = dealt.mapInPandas(pack, result).union(whole.select(*columns).mapInPandas(number_windows, result))
     named = packed.withColumnRenamed("id", id_column)
     return named if keep_ids else named.drop("ids")

@@ -137,6 +137,25 @@ def test_packing_round_trip(spark):
         assert end <= 1024
 
 
+def test_related_texts_share_windows_across_many_shards(spark, monkeypatch):
+    draw = random.Random(4)
+    common = [a + b + c for a in ("ba", "ko", "mi", "ne") for b in ("ra", "lo", "ti", "su") for c in ("n", "s", "l")]
+    topics = ["volcano", "violin", "harbour", "chess", "glacier", "saffron", "railway", "falcon", "pottery", "eclipse"]
+    texts = [" ".join(draw.choices(common, k=100)) for _ in range(960)]
+    texts += [" ".join(draw.sample([f"{t}"] * 12 + draw.choices(common, k=88), 100)) for t in topics for _ in range(4)]
+    related = [range(960 + 4 * i, 964 + 4 * i) for i in range(len(topics))]
+
+    def together(shard_documents: int) -> int:
+        monkeypatch.setattr(packing, "SHARD_DOCUMENTS", shard_documents)
+        windows = {}
+        for r in packing.pack_documents(_docs(spark, texts)).collect():
+            windows.setdefault(r["doc_id"], set()).add(r["sequence_id"])
+        return sum(any(windows[a] & windows[b] for b in group if b != a) for group in related for a in group)
+
+    in_one_index = together(1000)
+    assert together(50) >= in_one_index > 0
+
+
 def test_words_encode_like_whole_texts():
     draw = random.Random(5)
     parts = ["a", "B", " ", "  ", "\n", " ", "　", "'s", "é", "漢", "1", ".", "\t", "😀", "<|endoftext|>"]
