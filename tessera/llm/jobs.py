@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, jaccard_join, language_model, mixing, packing, personal_data, quality, secret_scan, vector_dedup
+from tessera.llm import (collocations, exact_dedup, jaccard_join, language_model, lexical_search, line_dedup, mixing, packing, personal_data,
+                         quality, secret_scan, vector_dedup)
 from tessera.llm.session import prepare_session
 from tessera.llm.spans import count_kind, spans_text
 
@@ -81,3 +82,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with a cosine of at least 0.98 within a label."""
     return vector_dedup.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to later documents, and a digest of the text that stays."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item's words."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))
