@@ -69,5 +69,7 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     keep: str = "smallest") -> DataFrame:
-    """One row of each group of equal texts, with the documents' own columns."""
-    return mark_duplicates(docs, id_column, text_column, keep).where("kept").select(*docs.columns)
+    """One row of each group of equal texts, with the documents' own columns, whatever their names."""
+    own = docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns})
+    kept = mark_duplicates(own, f"own_{id_column}", f"own_{text_column}", keep).where("kept")
+    return kept.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])

@@ -20,7 +20,8 @@ from tessera.llm.words import EXACT_BYTES, chunks, hash_runs
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-_MOST_CACHED = 1_000_000
+#: Words kept between chunks; with chunks of this size a worker stays some 50 MB above its start.
+_MOST_CACHED = 100_000
 _SPACE = 32
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -50,7 +51,7 @@ class WordEncoder:
         self.table = np.zeros(0, self.dtype)
 
     def encode(self, texts) -> Iterator[np.ndarray]:
-        for part in chunks(texts, 1 << 20):  # more words at once recur more often
+        for part in chunks(texts):
             yield from self._encode_chunk([(t or "").encode("utf-8", "replace") for t in texts[part]])
 
     def _learn(self, raw: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
