@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame.  ``run``
 writes every stage's result as Parquet and gives the next stage what it wrote.
-All stages but the last return documents, with the columns they came with.
+All stages but the last return documents, with the columns they came with,
+also where these are named like a stage's own results.  A null text counts as an
+empty one; rows that repeat an id are judged one by one, except that near copies
+are dropped by id; rows with a null id stay unless their text is bad or a copy.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
     prepare_session(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    own = docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns})
+    scored = quality.score_quality(own, quality.fit_quality(docs, labels), "own_text")
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
