@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -60,13 +61,21 @@ def _parts(texts: list[str]) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"\n", np.uint8)
 
 
+def _shrink(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def word_streams(docs: DataFrame) -> DataFrame:
-    """Many texts of one language a row: hashes of their words with 0 between pieces, the number of words, and its vocabulary."""
+    """Many texts of one language a row: their words in order, as places in the row's vocabulary, where 0 parts pieces."""
     def flush(lang: str, held: list[np.ndarray], spelling: dict[int, str]) -> pd.DataFrame:
-        stream = np.concatenate(held)
-        words, counts = np.unique(stream[stream != 0], return_counts=True)
-        return pd.DataFrame({"lang": [lang], "stream": [stream.tobytes()], "n": [int(counts.sum())], "words": [words.view(np.int64)],
-                             "counts": [counts], "spelling": [[spelling[w] for w in words.tolist()]]})
+        words, places, counts = np.unique(np.concatenate([[np.uint64(0)], *held]), return_inverse=True, return_counts=True)
+        spelled = " ".join(spelling[w] for w in words[1:].tolist())
+        return pd.DataFrame({"lang": [lang], "stream": [_shrink(places[1:].astype("<u4").tobytes())], "n": [int(counts[1:].sum())],
+                             "words": [words.tobytes()], "counts": [_shrink(counts.astype("<u4").tobytes())], "spelling": [_shrink(spelled.encode())]})
 
     def read(batches):
         held: dict[str, tuple[list, dict]] = {}
@@ -99,31 +108,52 @@ def word_streams(docs: DataFrame) -> DataFrame:
         yield from (flush(lang, *h) for lang, h in held.items() if h[0])
 
     return docs.select("lang", "text").mapInPandas(
-        read, "lang string, stream binary, n long, words array<long>, counts array<long>, spelling array<string>")
+        read, "lang string, stream binary, n long, words binary, counts binary, spelling binary")
+
+
+def vocabulary(streams: DataFrame) -> DataFrame:
+    """``(lang, phrase, n, spelling)`` of every word of every row."""
+    def entries(batches):
+        for batch in batches:
+            for lang, words, counts, spelling in batch.itertuples(index=False):
+                words = np.frombuffer(words, np.int64)[1:]
+                if len(words):
+                    yield pd.DataFrame({"lang": lang, "phrase": words, "n": np.frombuffer(_expand(counts), "<u4")[1:].astype(np.int64),
+                                        "spelling": _expand(spelling).decode().split(" ")})
+
+    return streams.select("lang", "words", "counts", "spelling").mapInPandas(entries, "lang string, phrase long, n long, spelling string")
 
 
 def _count(streams: DataFrame, find: Callable[[np.ndarray], Iterator[tuple[np.ndarray, ...]]], columns: list[str]) -> DataFrame:
-    """How often each tuple of hashes that ``find`` gives for a stream occurs; the first hash and the last tell tuples apart."""
+    """How often each phrase that ``find`` gives for a stream occurs, and the least and greatest of what else it gives with it."""
     def tally(found) -> pd.DataFrame:
-        values = [np.concatenate(c) for c in zip(*found, strict=True)]
-        _, at, n = np.unique(mix(values[0] + values[-1] * _STEP), return_index=True, return_counts=True)
-        return pd.DataFrame({**{c: v[at].view(np.int64) for c, v in zip(columns, values, strict=True)}, "n": n})
+        phrase, *others = [np.concatenate(c) for c in zip(*found, strict=True)]
+        order = np.argsort(phrase, kind="stable")
+        phrase = phrase[order]
+        first = np.flatnonzero(np.concatenate([[True], phrase[1:] != phrase[:-1]]))
+        out = {"phrase": phrase[first].view(np.int64), "n": np.diff(np.append(first, len(phrase)))}
+        for column, values in zip(columns, others, strict=True):
+            signed = values[order].view(np.int64)
+            out[f"{column}_low"], out[f"{column}_high"] = np.minimum.reduceat(signed, first), np.maximum.reduceat(signed, first)
+        return pd.DataFrame(out)
 
     def run(batches):
         found, size = [], 0
         for batch in batches:
-            for stream in batch["stream"]:
-                for hit in find(np.frombuffer(stream, np.uint64)):
-                    found.append(hit)
-                    size += len(hit[0])
+            for stream, words in zip(batch["stream"], batch["words"], strict=True):
+                for hit in find(np.frombuffer(words, np.uint64)[np.frombuffer(_expand(stream), "<u4")]):
+                    if len(hit[0]):
+                        found.append(hit)
+                        size += len(hit[0])
                 if size > 2 * WORDS_AT_ONCE:
                     yield tally(found)
                     found, size = [], 0
         if size:
             yield tally(found)
 
-    schema = ", ".join(f"{c} long" for c in [*columns, "n"])
-    return streams.select("stream").mapInPandas(run, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
+    ends = [f"{c}_{e}" for c in columns for e in ("low", "high")]
+    return (streams.select("stream", "words").mapInPandas(run, ", ".join(f"{c} long" for c in ["phrase", "n", *ends])).groupBy("phrase")
+            .agg(F.sum("n").alias("n"), *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in ends]))
 
 
 def longer_phrases(streams: DataFrame, length: int, opened: np.ndarray, frequent: np.ndarray) -> DataFrame:
@@ -146,27 +176,23 @@ def longer_phrases(streams: DataFrame, length: int, opened: np.ndarray, frequent
                 at, phrase = at[good], phrase[good]
         yield phrase, prefix, last
 
-    return _count(streams, find, ["phrase", "prefix", "last"])
+    return _count(streams, find, ["prefix", "last"]).select("phrase", F.col("prefix_low").alias("prefix"), F.col("last_low").alias("last"), "n")
 
 
-def support(streams: DataFrame, longest: int, endings: np.ndarray, phrases: np.ndarray) -> DataFrame:
-    """``(phrase, before, n)``: counts of ``endings`` with 0 as ``before``, and of ``phrases`` by the word before them."""
-    sets = streams.sparkSession.sparkContext.broadcast((endings, phrases))
+def support(streams: DataFrame, longest: int, phrases: np.ndarray) -> DataFrame:
+    """``(phrase, n, before)``: counts of ``phrases``, and the word before them if that is always the same."""
+    shared = streams.sparkSession.sparkContext.broadcast(phrases)
 
     def find(words):
-        endings, phrases = sets.value
         phrase, whole = words, words != 0
         for length in range(2, longest):
             last = words[length - 1:]
             phrase, whole = mix(phrase[:len(last)] * _STEP + last), whole[:len(last)] & (last != 0)
-            wanted = phrase[whole & maybe_in(endings, phrase)]
-            yield wanted, np.zeros_like(wanted)
-            at = np.flatnonzero(whole & maybe_in(phrases, phrase))
-            at = at[at > 0]
-            at = at[words[at - 1] != 0]
-            yield phrase[at], words[at - 1]
+            at = np.flatnonzero(whole & maybe_in(shared.value, phrase))
+            yield phrase[at], np.where(at > 0, words[at - 1], 0)
 
-    return _count(streams, find, ["phrase", "before"])
+    same = (F.col("before_low") == F.col("before_high")) & (F.col("before_low") != 0)
+    return _count(streams, find, ["before"]).select("phrase", "n", F.when(same, F.col("before_low")).alias("before"))
 
 
 def with_cuts(phrases: DataFrame) -> DataFrame:
@@ -205,12 +231,11 @@ def _leading(scored: DataFrame, top: int) -> DataFrame:
 
 
 def mine_phrases(docs: DataFrame, text_column: str = "text", language_column: str = "lang", least: int = 100, longest: int = 5,
-                 top: int = 2000, inside_percent: int = 100) -> DataFrame:
+                 top: int = 2000) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: each language's ``top`` phrases of 2 to ``longest`` words.
 
     Words are separated by spaces and tabs, with A-Z lower-cased; no phrase runs across ``.,;:!?`` or a line's end.
-    Phrases found at least ``least`` times count; one that occurs in a longer such phrase in ``inside_percent``
-    hundredths of its cases or more is left out.  ``l`` and ``r`` belong to the cut with the lowest score, the first of equal ones.
+    Phrases found at least ``least`` times count; one that only occurs within a longer such phrase is left out.  ``l`` and ``r`` belong to the cut with the lowest score, the first of equal ones.
     Ties in score go to the more frequent phrase, then to the first by its bytes.  A null text is empty; a null
     language counts as ``und``.  Every row counts, also when it is repeated.
     """
@@ -218,17 +243,16 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", language_column: st
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     streams = word_streams(texts).checkpoint()
     sizes = streams.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    entries = streams.select("lang", F.explode(F.arrays_zip("words", "counts", "spelling")).alias("x")).select("lang", "x.*")
-    words = (entries.groupBy(F.col("words").alias("phrase")).agg(F.sum("counts").alias("n"), F.min("lang").alias("lang"), F.min("spelling").alias("spelling"))
+    words = (vocabulary(streams).groupBy("phrase").agg(F.sum("n").alias("n"), F.min("lang").alias("lang"), F.min("spelling").alias("spelling"))
              .where(F.col("n") >= least).join(sizes, "lang").withColumn("bound", F.floor(F.lit(1000).cast(DecimalType(4, 0)) * F.col("n_lang") / F.col("n")))
              .checkpoint())
     frequent = hash_set(words.select("phrase"))
     first = F.col("n") <= FIRST_OPENED * least
-    found = _score_from(words, words.where(first), streams, frequent, least, longest, inside_percent).checkpoint()
+    found = _score_from(words, words.where(first), streams, frequent, least, longest).checkpoint()
     reached = _leading(found, top).groupBy("lang").agg(F.max("place").alias("_all"), F.count(F.lit(1)).alias("_n"), F.min("score").alias("_least"))
     needed = F.coalesce(F.when(F.col("_n") >= top, F.col("_least")), F.lit(0))
     others = words.where(~first).join(reached, "lang", "left").where(F.col("bound") >= needed).select(*words.columns)
-    found = found.unionByName(_score_from(words, others, streams, frequent, least, longest, inside_percent)).checkpoint()
+    found = found.unionByName(_score_from(words, others, streams, frequent, least, longest)).checkpoint()
 
     leading = _leading(found, top)
     spelled = (leading.select("phrase", F.posexplode("words").alias("at", "word")).join(
@@ -239,8 +263,7 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", language_column: st
             .select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", F.col("n_lang").alias("n"), "score"))
 
 
-def _score_from(words: DataFrame, opened: DataFrame, streams: DataFrame, frequent: np.ndarray, least: int, longest: int,
-                inside_percent: int) -> DataFrame:
+def _score_from(words: DataFrame, opened: DataFrame, streams: DataFrame, frequent: np.ndarray, least: int, longest: int) -> DataFrame:
     """The phrases that begin with an ``opened`` word and are left in, with their scores."""
     known = opened.select("phrase", F.array("phrase").alias("words"), F.col("n").alias("a"), "lang", "n_lang")
     levels, keys = [], hash_set(known.select("phrase"))
@@ -252,13 +275,13 @@ def _score_from(words: DataFrame, opened: DataFrame, streams: DataFrame, frequen
         keys = keys | hash_set(known.select("phrase"))
     phrases = _union(levels)
     cuts = with_cuts(phrases).checkpoint()
-    short = phrases.where(F.size("words") < longest)
-    counted = support(streams, longest, hash_set(cuts.where("rest > 1").select("right")), hash_set(short.select("phrase"))).where(
-        F.col("n") >= least).checkpoint()
+    wanted = cuts.where("rest > 1").select("right").unionAll(phrases.where(F.size("words") < longest).select("phrase"))
+    counted = support(streams, longest, hash_set(wanted)).where(F.col("n") >= least).checkpoint()
 
-    wider = (phrases.select(F.col("prefix").alias("phrase"), F.col("a").alias("n")).unionByName(counted.where("before <> 0").select("phrase", "n"))
-             .groupBy("phrase").agg(F.max("n").alias("wider")))
-    counts = _union([words.select("phrase", "n"), phrases.select("phrase", F.col("a").alias("n")), counted.where("before = 0").select("phrase", "n")]).groupBy(
+    always_followed = phrases.select(F.col("prefix").alias("phrase"), F.col("a").alias("n"))
+    always_preceded = counted.where("before is not null").select("phrase", "n")
+    inner = always_followed.unionByName(always_preceded).groupBy("phrase").agg(F.max("n").alias("inner"))
+    counts = _union([words.select("phrase", "n"), phrases.select("phrase", F.col("a").alias("n")), counted.select("phrase", "n")]).groupBy(
         "phrase").agg(F.max("n").alias("n"))
     left, right = (counts.select(F.col("phrase").alias(side), F.col("n").alias(side[0])) for side in ("left", "right"))
     exact = DecimalType(17, 0)
@@ -266,5 +289,5 @@ def _score_from(words: DataFrame, opened: DataFrame, streams: DataFrame, frequen
                             F.col("l").cast(exact) * F.col("r").cast(exact))
     lowest = (cuts.join(phrases.select("phrase", "a", "n_lang"), "phrase").join(left, "left").join(right, "right")
               .groupBy("phrase").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low")))
-    return (phrases.join(wider, "phrase", "left").where(100 * F.coalesce("wider", F.lit(0)) < inside_percent * F.col("a"))
+    return (phrases.join(inner, "phrase", "left").where(F.coalesce("inner", F.lit(0)) < F.col("a"))
             .join(lowest, "phrase").select("phrase", "words", "lang", "n_lang", "a", "low.l", "low.r", "low.score"))
