@@ -10,16 +10,19 @@ the input folder so that several data sets never overwrite each other.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
-from tessera.plans import analytics, gold, incremental, models, quality, reports
+from tessera.plans import analytics, gold, incremental, models, quality, recall, reports
 from tessera.plans.bronze import RAW_DISTINCT
 from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
+from tessera.plans.deltas import DeltaSilver
 from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
+from tessera.plans.silver import fill_gaps
 from tessera.session import checkpoint_root, dataset_tag, scratch_folder
 from tessera.sources.tables import DEFAULT_DATABASES, Warehouse, table_detail
 
@@ -34,6 +37,13 @@ def job_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     )
 
 
+def fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse of its own for a job that builds up tables step by step, so no former run's tables are in its way."""
+    tag = f"{dataset_tag(folder)}_{uuid.uuid4().hex[:10]}"
+    checkpoint_root(spark)
+    return Warehouse(spark, scratch_folder(spark, "warehouse", tag), {layer: f"{db}_{tag}" for layer, db in DEFAULT_DATABASES.items()})
+
+
 def _mart(spark: SparkSession, folder: str) -> SalesMart:
     checkpoint_root(spark)
     return SalesMart.from_folder(spark, folder)
@@ -311,6 +321,42 @@ def market_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary table of sales by every combination of decade, family, genre and publisher group."""
+    return job_warehouse(spark, folder).overwrite(reports.sales_cube(_mart(spark, folder).flat), "reports", "sales_cube")
+
+
+def game_series_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Game series with their entries, years, sales and best-selling entry."""
+    return reports.series_sales(_mart(spark, folder).silver)
+
+
+def listing_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with missing values taken from the listings' other rows."""
+    mart = _mart(spark, folder)
+    return fill_gaps(mart.silver, mart.cleansed)
+
+
+def silver_delta_merge(spark: SparkSession, folder: str, compact_every: int = 8) -> DataFrame:
+    """Load the files one by one in order of arrival, storing only changes; return what each load stored."""
+    mart, wh = _mart(spark, folder), fresh_warehouse(spark, folder)
+    silver = DeltaSilver(wh, mart.platforms, mart.publisher_groups)
+    arrived = mart.manifest.join(mart.listings.select("file_id"), "file_id", "left_semi")
+    for number, row in enumerate(arrived.orderBy("received_at", "file_id").select("file_id").toLocalIterator(), 1):
+        silver.load(mart.bronze.where(F.col("file_id") == row[0]), row[0])
+        if number % compact_every == 0:
+            silver.compact()
+    return silver.report().orderBy("load_number")
+
+
+def export_file_recall(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Load the mart, take back one file (by default the one received last) and return the repaired listings."""
+    mart, wh = _mart(spark, folder), fresh_warehouse(spark, folder)
+    recall.load_mart(mart, wh)
+    chosen = recall.latest_file(mart) if file_id is None else file_id
+    return recall.recall_file(spark, wh, chosen, mart.platforms, mart.publisher_groups)
+
+
 # ------------------------------------------------------------------ history
 
 AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)

@@ -473,7 +473,41 @@ SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS BIGINT) AS key_value,
        CAST(NULL AS BIGINT) AS natural_keys WHERE false"""
 
 # Query name -> reference SQL, for the queries whose result the SQL states fully.
+SALES_CUBE_SQL = WITH_FLAT + f"""
+SELECT concat_ws(',', CASE WHEN grouping(decade) = 0 THEN 'decade' END, CASE WHEN grouping(platform_family) = 0 THEN 'platform_family' END,
+                 CASE WHEN grouping(genre) = 0 THEN 'genre' END, CASE WHEN grouping(publisher_group) = 0 THEN 'publisher_group' END) AS grouped_by,
+       decade, platform_family, genre, publisher_group, CAST(count(*) AS BIGINT) AS listings,
+       CAST(count(DISTINCT title) AS BIGINT) AS titles, {_r(f"sum({_x('total_sales')})", 2)} AS sales
+FROM flat WHERE total_sales IS NOT NULL GROUP BY CUBE (decade, platform_family, genre, publisher_group)"""
+
+GAME_SERIES_SALES_SQL = WITH_SILVER + f""",
+e AS (SELECT trim(regexp_replace(lower(title), '[ ' || chr(160) || ']+', ' ', 'g'), ' ') AS entry, release_year, total_sales FROM silver),
+h AS (SELECT *, CASE WHEN trim(split_part(entry, ':', 1), ' ') = '' THEN entry ELSE trim(split_part(entry, ':', 1), ' ') END AS head
+      FROM e WHERE entry <> ''),
+w AS (SELECT *, string_split(head, ' ') AS words FROM h),
+s AS (SELECT *, CASE WHEN len(words) > 1 AND (regexp_full_match(words[-1], '[0-9]+')
+                 OR words[-1] IN ('ii', 'iii', 'iv', 'v', 'vi', 'vii', 'viii', 'ix', 'x'))
+                THEN array_to_string(words[:-2], ' ') ELSE head END AS series FROM w),
+t AS (SELECT series, entry, min(release_year) AS a, max(release_year) AS b, sum({_x('total_sales')}) AS sales FROM s GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY sales DESC NULLS LAST, entry) AS place FROM t)
+SELECT series, CAST(count(*) AS BIGINT) AS entries, min(a) AS first_year, max(b) AS last_year, {_r('sum(sales)', 2)} AS sales,
+       max(entry) FILTER (WHERE place = 1 AND sales IS NOT NULL) AS best_entry
+FROM r GROUP BY series"""
+
+_FILLED = ("genre", "publisher", "developer", "critic_score", "release_date")
+LISTING_GAP_FILL_SQL = WITH_SILVER + "," + ",".join(f"""
+fill_{c} AS (SELECT title, platform_code, {c} AS v FROM cleansed
+             WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) <> '' AND title <> '' AND platform_code IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY title, platform_code ORDER BY last_update DESC NULLS LAST, file_id DESC, {c}) = 1)""" for c in _FILLED) + """
+SELECT s.title, s.platform_code, """ + ", ".join(f"coalesce(s.{c}, fill_{c}.v) AS {c}" for c in _FILLED) + ", CAST(" + " + ".join(
+    f"(CASE WHEN s.{c} IS NULL AND fill_{c}.v IS NOT NULL THEN 1 ELSE 0 END)" for c in _FILLED) + """ AS INTEGER) AS filled_values
+FROM silver s """ + " ".join(f"LEFT JOIN fill_{c} ON s.title = fill_{c}.title AND s.platform_code = fill_{c}.platform_code" for c in _FILLED)
+
+
 REFERENCE_SQL = {
+    "sales_cube": SALES_CUBE_SQL,
+    "game_series_sales": GAME_SERIES_SALES_SQL,
+    "listing_gap_fill": LISTING_GAP_FILL_SQL,
     "platform_decade_leaders": PLATFORM_DECADE_LEADERS_SQL,
     "platform_decade_share_of_decade": PLATFORM_DECADE_SHARE_OF_DECADE_SQL,
     "decade_regional_sales": DECADE_REGIONAL_SALES_SQL,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS, SCORE_BANDS, decade_label, period_label, value_band
@@ -433,3 +433,41 @@ def publisher_hhi_by_year(flat: DataFrame) -> DataFrame:
         F.col("lead.p").alias("top_publisher"),
         round_ratio(F.col("lead.s"), F.col("market"), 1).alias("top_share_pct"),
     )
+
+
+# ---------------------------------------------------------------- summaries
+
+CUBE_DIMENSIONS = ("decade", "platform_family", "genre", "publisher_group")
+
+
+def sales_cube(flat: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """Listings, distinct titles and sales for every combination of the dimensions, subtotals and grand total included.
+
+    ``grouped_by`` names the dimensions of a row's grouping, which tells a NULL value from a subtotal.
+    Rows are first reduced to one per title and dimension values, so the groupings multiply fewer rows.
+    """
+    reduced = _known(flat, TOTAL).groupBy(*dimensions, "title").agg(F.count(F.lit(1)).alias("rows"), exact_sum(TOTAL).alias("sum"))
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    cube = reduced.cube(*dimensions).agg(named.alias("grouped_by"), F.sum("rows").alias("listings"), F.count_distinct("title").alias("titles"),
+                                         F.sum("sum").alias("sum"))
+    return cube.select("grouped_by", *dimensions, "listings", "titles", round_half_away("sum", 2).alias("sales"))
+
+
+def series_name(entry: str) -> Column:
+    """The series of an entry: what stands before the first colon, without the instalment's number."""
+    head = F.trim(F.substring_index(F.col(entry), ":", 1))
+    return F.regexp_replace(F.when(head == "", F.col(entry)).otherwise(head), r"^(.*[^ ]) +([0-9]+|ii|iii|iv|v|vi|vii|viii|ix|x)$", "$1")
+
+
+def series_sales(silver: DataFrame) -> DataFrame:
+    """Per game series its entries, years, total sales and best-selling entry.
+
+    An entry is a title without regard to case and spacing, so its copies on several platforms add up.
+    """
+    entry = F.trim(F.regexp_replace(F.lower("title"), "[ \u00a0]+", " "))
+    entries = (silver.withColumn("entry", entry).where("entry <> ''").groupBy("entry")
+               .agg(F.min("release_year").alias("first"), F.max("release_year").alias("last"), exact_sum(TOTAL).alias("sum")))
+    best = F.min(F.when(F.col("sum").isNotNull(), F.struct(-F.col("sum"), F.col("entry").alias("entry"))))
+    return entries.groupBy(series_name("entry").alias("series")).agg(
+        F.count(F.lit(1)).alias("entries"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+        round_half_away(F.sum("sum"), 2).alias("sales"), best["entry"].alias("best_entry"))

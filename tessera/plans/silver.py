@@ -145,3 +145,23 @@ def merge_into_silver(silver: DataFrame, cleansed_batch: DataFrame, platforms: D
     old = silver.select(*CLEAN_COLUMNS)
     merged = best_listings(old.unionByName(cleansed_batch.select(*CLEAN_COLUMNS)))
     return enrich_listings(merged, platforms, publisher_groups)
+
+
+FILLED_COLUMNS = ("genre", "publisher", "developer", "critic_score", "release_date")
+
+
+def fill_gaps(silver: DataFrame, cleansed: DataFrame) -> DataFrame:
+    """Silver's rows with gaps filled from the listing's other rows, and how many were.
+
+    Each column takes the value with the latest update, then the highest file id, then the smallest
+    value, so values may come from different rows.  All are found in one aggregation.  Rows without
+    a title or platform code mix different games and are never filled.
+    """
+    named = cleansed.where("title <> '' and platform_code is not null")
+    found = named.groupBy(*LISTING_KEY).agg(*[
+        F.min(F.when(F.col(c).cast("string") != "", F.struct(
+            F.col("last_update").isNull(), -F.unix_date("last_update"), F.col("file_id").isNull(), -F.col("file_id"), F.col(c).alias("value")))).alias(f"_{c}")
+        for c in FILLED_COLUMNS])
+    filled = [F.when(F.col(c).isNull() & F.col(f"_{c}").isNotNull(), 1).otherwise(0) for c in FILLED_COLUMNS]
+    return silver.join(found, list(LISTING_KEY), "left").select(
+        *LISTING_KEY, *[F.coalesce(c, F.col(f"_{c}.value")).alias(c) for c in FILLED_COLUMNS], sum(filled[1:], filled[0]).alias("filled_values"))

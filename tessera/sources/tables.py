@@ -92,6 +92,22 @@ class Warehouse:
         df.write.format(self.format).mode("overwrite").save(path)
         return self.spark.read.format(self.format).load(path)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: Sequence) -> DataFrame:
+        """Replace the partitions ``values`` of a table by the rows of ``df``; those without rows end up empty.
+
+        ``df`` holds rows of these partitions only and does not read the table itself.
+        """
+        self.ensure_database(layer)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+         .format(self.format).save(self.location(layer, name)))
+        table = self.register(layer, name)
+        filled = {r[0] for r in df.select(column).distinct().collect()}
+        empty = self.spark.createDataFrame([], table.drop(column).schema)
+        for value in set(values) - filled:
+            self.spark.sql(f"INSERT OVERWRITE {self.table_name(layer, name)} PARTITION ({_quote(column)} = {{value}}) SELECT * FROM {{rows}}".replace(
+                "{value}", str(value) if isinstance(value, int) else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"), rows=empty)
+        return self.register(layer, name)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))
 
