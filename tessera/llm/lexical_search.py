@@ -3,7 +3,7 @@
 The index holds documents in blocks of similar size.  A block is a matrix of bits:
 each column is a document's Bloom signature and each row a slice, the bitmap of
 documents that set this bit.  A document sets bits for every term, and further
-ones for terms that occur 2, 4, 8, ... times in it.  Intersecting a query term's
+ones for terms that occur 2, 3, 4, ... times in it.  Intersecting a query term's
 slices tells which documents may hold it, and how often at most, so the weighted
 sum over a query's terms is never below a document's score.
 
@@ -28,8 +28,8 @@ from tessera.llm.words import CHUNK_CHARS, EXACT_BYTES, chunks, encode, hash_run
 
 #: Bits of a signature per term and how many of them a term sets.
 BITS_PER_TERM, HASHES = 24, 3
-#: Counts are told apart up to 2 ** (LEVELS - 1).
-LEVELS = 6
+#: Counts are told apart at these numbers; a signature holds a term once for each that it reaches.
+LEVELS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 24, 40)
 BLOCK_DOCUMENTS = 512
 POSTINGS_AT_ONCE = 1 << 19
 #: Queries are answered in groups of so many queries and terms; a longer query is a group of its own.
@@ -76,26 +76,28 @@ def term_counts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def places(terms: np.ndarray, level: int, slots: int) -> np.ndarray:
-    """The rows of the bit matrix that each term sets when it occurs at least ``2 ** level`` times."""
+    """The rows of the bit matrix that each term sets when it occurs at least ``LEVELS[level]`` times."""
     drawn = [mix(terms + np.uint64(HASHES * level + i + 1)) for i in range(HASHES)]
     return np.stack([(d % np.uint64(slots)).astype(np.int64) for d in drawn])
 
 
 def _blocks(found: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[list[int], list[int], int, bytes]]:
     """``(ids, lengths, slots, slices)`` of documents given as ``(id, terms, counts)``, those of similar size together."""
-    found = sorted(found, key=lambda f: len(f[1]))
+    held = [int(np.searchsorted(LEVELS, counts, "right").sum()) for *_, counts in found]
+    order = np.argsort(held, kind="stable")
+    found, held = [found[i] for i in order], [held[i] for i in order]
     begin = 0
     while begin < len(found):
         end = begin + 1
-        while end < len(found) and end - begin < BLOCK_DOCUMENTS and len(found[end][1]) <= 2 * len(found[begin][1]):
+        while end < len(found) and end - begin < BLOCK_DOCUMENTS and held[end] <= 2 * held[begin]:
             end += 1
         group = found[begin:end]
-        slots = BITS_PER_TERM * len(group[-1][1])
+        slots = BITS_PER_TERM * held[end - 1]
         terms, counts = (np.concatenate([g[i] for g in group]) for i in (1, 2))
         column = np.repeat(np.arange(len(group)), [len(g[1]) for g in group])
         bits = np.zeros((slots, len(group)), bool)
-        for level in range(LEVELS):
-            often = counts >= 1 << level
+        for level, least in enumerate(LEVELS):
+            often = counts >= least
             if not often.any():
                 break
             for rows in places(terms[often], level, slots):
@@ -152,7 +154,7 @@ def score_bounds(queries: Queries, table: np.ndarray, slots: int, slices: bytes,
     """Upper bounds of the scores of a block's documents (columns) for each query (rows)."""
     bits = np.frombuffer(slices, np.uint8).reshape(slots, -1)
     total, candidates, below = np.zeros((len(queries.members), len(size)), np.float32), np.arange(len(queries.terms)), np.zeros(len(size))
-    for level in range(LEVELS):
+    for level in range(len(LEVELS)):
         rows = places(queries.terms[candidates], level, slots)
         held = bits[rows[0]]
         for row in rows[1:]:
@@ -161,8 +163,8 @@ def score_bounds(queries: Queries, table: np.ndarray, slots: int, slices: bytes,
         candidates, held = candidates[some], held[some]
         if not len(candidates):
             break
-        most = 2.0 ** (level + 1) - 1
-        reach = 1e9 * most / (1000 * most + 20 * size) if level + 1 < LEVELS else np.full(len(size), 1e6)
+        most = LEVELS[level + 1] - 1 if level + 1 < len(LEVELS) else np.inf
+        reach = 1e9 / (1000 + 20 * size / most)
         present = np.unpackbits(held, axis=1, count=len(size)).astype(np.float32)
         total += (table[:, candidates] @ present) * (reach - below).astype(np.float32)
         below = reach
