@@ -63,6 +63,23 @@ def _negate(c: Column, dtype: DataType) -> Column:
     raise TypeError(f"descending ranking is not supported for {dtype.simpleString()}")
 
 
+def _carried(df: DataFrame, ranking: Sequence[Rank]) -> dict[str, Column]:
+    """Columns whose values can be read back from the ranking fields of ``_best``, so they need not travel twice."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    found: dict[str, Column] = {}
+    for i, term in enumerate(ranking):
+        if not isinstance(term.column, str) or term.column not in types:
+            continue
+        value, dtype = F.col(f"_best._r{i}"), types[term.column]
+        if not term.descending:
+            found[term.column] = value
+        elif isinstance(dtype, DateType):
+            found[term.column] = F.date_from_unix_date(-value)
+        elif isinstance(dtype, (BooleanType, NumericType)):
+            found[term.column] = _negate(value, dtype)
+    return found
+
+
 def ranking_fields(df: DataFrame, ranking: Sequence[Rank]) -> list[Column]:
     """Struct fields whose ascending order equals the ranking (best first)."""
     fields: list[Column] = []
@@ -92,6 +109,8 @@ def keep_best(df: DataFrame, keys: Sequence[str], ranking: Sequence[Rank],
     output column order (default: the input's).
     """
     out_cols = list(columns) if columns is not None else df.columns
-    payload = [c for c in out_cols if c not in keys]
+    carried = {c: v for c, v in _carried(df, ranking).items() if c not in keys}
+    payload = [c for c in out_cols if c not in keys and c not in carried]
     best = df.groupBy(*keys).agg(F.min(best_row_struct(df, ranking, payload)).alias("_best"))
-    return best.select(*[F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in out_cols])
+    return best.select(*[F.col(k) if k in keys else carried.get(k, F.col(f"_best.{k}") if k in payload else None).alias(k)
+                         for k in out_cols])

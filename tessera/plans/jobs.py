@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
-from tessera.plans import analytics, gold, incremental, models, quality, recall, reports
+from tessera.plans import analytics, book, gold, incremental, masters, models, quality, recall, reports
 from tessera.plans.bronze import RAW_DISTINCT
-from tessera.plans.pipeline import SalesMart, refresh_gold, refresh_silver
+from tessera.plans.pipeline import refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
 from tessera.plans.deltas import DeltaSilver
 from tessera.plans.schema import CLEAN_COLUMNS, GOLD_TABLES
 from tessera.plans.silver import fill_gaps
+from tessera.plans.stored import StoredMart
 from tessera.session import checkpoint_root, dataset_tag, scratch_folder
 from tessera.sources.tables import DEFAULT_DATABASES, Warehouse, table_detail
 
@@ -44,9 +45,9 @@ def fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse", tag), {layer: f"{db}_{tag}" for layer, db in DEFAULT_DATABASES.items()})
 
 
-def _mart(spark: SparkSession, folder: str) -> SalesMart:
-    checkpoint_root(spark)
-    return SalesMart.from_folder(spark, folder)
+def _mart(spark: SparkSession, folder: str) -> StoredMart:
+    """The inputs and layers of ``folder``; its silver is built once and then read by every job until an input changes."""
+    return StoredMart.over(spark, folder, job_warehouse(spark, folder))
 
 
 # ------------------------------------------------------------------ layers
@@ -168,6 +169,17 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_key_report(_mart(spark, folder).cleansed)
 
 
+def duplicate_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far sales and scores spread across the copies of a listing."""
+    return quality.duplicate_value_drift(_mart(spark, folder).cleansed)
+
+
+def source_revision_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources ranked by how often they revise a listing's sales or score."""
+    mart = _mart(spark, folder)
+    return quality.source_revision_ranking(mart.cleansed, mart.manifest)
+
+
 def conflicting_title_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_title_attributes(_mart(spark, folder).silver)
 
@@ -320,6 +332,28 @@ def market_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_market_reports(flat, wh)
 
 
+def market_report_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Build gold, then print all market reports from the published flat view as one book in reading order."""
+    wh = job_warehouse(spark, folder)
+    refresh_gold(_mart(spark, folder).silver, wh)
+    return book.report_book(wh)
+
+
+def release_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """In which months each genre's releases sell best."""
+    return reports.release_month_sales(_mart(spark, folder).silver)
+
+
+def platform_family_generation_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How long old hardware keeps selling: titles released on two adjacent generations of a family."""
+    mart = _mart(spark, folder)
+    return reports.generation_overlap(mart.silver, mart.platform_codes, spark.read.parquet(f"{folder.rstrip('/')}/platform_generations.parquet"))
+
+
+def game_master_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one record per game and platform, merging listings whose titles differ only in letter case or white space."""
+    return masters.build_game_master(_mart(spark, folder).silver, job_warehouse(spark, folder))
+
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Write the summary table of sales by every combination of decade, family, genre and publisher group."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.cleansing import is_plain_number, is_sentinel, parse_date, strict_number
+from tessera.functions.measures import exact, round_ratio
 from tessera.operators.profile import null_profile, reconcile_layers
 from tessera.plans.schema import CLEAN_LISTING_COLUMNS, LISTING_KEY, MISSING_SENTINELS, SALES_MEASURES, SILVER_COLUMNS
 
@@ -155,3 +156,37 @@ def checksum_report(checksums: DataFrame, manifest: DataFrame) -> DataFrame:
         F.when(F.col("declared_sha256").isNotNull(),
                F.lower("sha256") == F.lower("declared_sha256")).alias("checksum_match"),
     )
+
+
+def duplicate_value_drift(cleansed: DataFrame) -> DataFrame:
+    """How far sales and scores spread across the copies of each listing that arrives more than once."""
+    measures = {"sales": "total_sales", "score": "critic_score"}
+    found = cleansed.groupBy(*LISTING_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.count_distinct(c).alias(f"{name}_values") for name, c in measures.items()],
+        *[(F.max(exact(c)) - F.min(exact(c))).cast("double").alias(f"{name}_spread") for name, c in measures.items()])
+    return found.where("copies > 1").select(*LISTING_KEY, "copies", "sales_values", "sales_spread", "score_values", "score_spread")
+
+
+def source_revision_ranking(cleansed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Sources ranked by how often a delivery changes a listing's sales or score against the one before it.
+
+    A delivery is a file's best row for a listing.  Only its sales and score matter here, and the ranking
+    of rows starts with them, so the largest of these four values per listing and file is enough.
+    """
+    best = cleansed.where("title <> '' and platform_code is not null").groupBy(*LISTING_KEY, "file_id").agg(
+        F.max(F.struct(F.col("total_sales").isNotNull(), F.col("critic_score").isNotNull(), "total_sales", "critic_score")).alias("b"))
+    files = manifest.select("file_id", "source_name", "snapshot_date", "received_at")
+    order = Window.partitionBy(*LISTING_KEY).orderBy(*[F.asc_nulls_last(c) for c in ("snapshot_date", "received_at", "file_id")])
+    steps = best.join(files, "file_id").select("source_name", *[part for name, c in (("sales", "total_sales"), ("scores", "critic_score")) for part in (
+        exact(f"b.{c}").alias(name), F.lag(exact(f"b.{c}")).over(order).alias(f"last_{name}"))])
+    changes = {name: F.abs(F.col(name) - F.col(f"last_{name}")) for name in ("sales", "scores")}
+    counts = steps.groupBy("source_name").agg(
+        *[F.count(c).alias(f"{name}_compared") for name, c in changes.items()],
+        *[F.count_if(c > 0).alias(f"{name}_revised") for name, c in changes.items()],
+        F.coalesce(F.sum(changes["sales"]), F.lit(0)).cast("double").alias("sales_change"))
+    revised, compared = F.expr("sales_revised + scores_revised"), F.expr("sales_compared + scores_compared")
+    # One row per source is left here.
+    rank = F.rank().over(Window.orderBy(F.desc_nulls_last(F.when(compared > 0, revised / compared))))
+    return counts.select("source_name", "sales_compared", "sales_revised", "scores_compared", "scores_revised", "sales_change",
+                         round_ratio(revised.cast("decimal(20,0)"), compared.cast("decimal(20,0)"), 1).alias("revised_pct"), rank.alias("revision_rank"))

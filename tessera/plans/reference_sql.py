@@ -168,7 +168,7 @@ SELECT CAST(row_number() OVER (ORDER BY s DESC, genre ASC NULLS LAST, publisher
 FROM g ORDER BY s DESC, genre ASC NULLS LAST, publisher ASC NULLS LAST LIMIT 10"""
 
 
-def _period_share(by: str) -> str:
+def _period_share(by: str, rank: str = "") -> str:
     return WITH_FLAT + f""",
 g AS (SELECT CASE WHEN year_id BETWEEN 2000 AND 2009 THEN '2000s' ELSE '2010s' END AS period,
              {by}, sum({_x('total_sales')}) AS s
@@ -176,7 +176,7 @@ g AS (SELECT CASE WHEN year_id BETWEEN 2000 AND 2009 THEN '2000s' ELSE '2010s' E
       GROUP BY ALL),
 t AS (SELECT *, row_number() OVER (PARTITION BY period ORDER BY s DESC, {by} ASC) AS rn,
              sum(s) OVER (PARTITION BY period) AS market FROM g)
-SELECT period, {by}, {_r('s', 1)} AS sales, {_ratio('s', 'market')} AS share_pct FROM t WHERE rn <= 5"""
+SELECT period, {by}, {_r('s', 1)} AS sales, {_ratio('s', 'market')} AS share_pct{rank} FROM t WHERE rn <= 5"""
 
 
 PUBLISHER_PERIOD_SHARE_SQL = _period_share("publisher")
@@ -472,7 +472,6 @@ SURROGATE_KEY_COLLISION_CHECK_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS BIGINT) AS key_value,
        CAST(NULL AS BIGINT) AS natural_keys WHERE false"""
 
-# Query name -> reference SQL, for the queries whose result the SQL states fully.
 SALES_CUBE_SQL = WITH_FLAT + f"""
 SELECT concat_ws(',', CASE WHEN grouping(decade) = 0 THEN 'decade' END, CASE WHEN grouping(platform_family) = 0 THEN 'platform_family' END,
                  CASE WHEN grouping(genre) = 0 THEN 'genre' END, CASE WHEN grouping(publisher_group) = 0 THEN 'publisher_group' END) AS grouped_by,
@@ -504,7 +503,83 @@ SELECT s.title, s.platform_code, """ + ", ".join(f"coalesce(s.{c}, fill_{c}.v) A
 FROM silver s """ + " ".join(f"LEFT JOIN fill_{c} ON s.title = fill_{c}.title AND s.platform_code = fill_{c}.platform_code" for c in _FILLED)
 
 
+DUPLICATE_VALUE_DRIFT_SQL = WITH_SILVER + f"""
+SELECT title, platform_code, count(*) AS copies,
+       count(DISTINCT total_sales) AS sales_values, CAST(max({_x('total_sales')}) - min({_x('total_sales')}) AS DOUBLE) AS sales_spread,
+       count(DISTINCT critic_score) AS score_values, CAST(max({_x('critic_score')}) - min({_x('critic_score')}) AS DOUBLE) AS score_spread
+FROM cleansed GROUP BY title, platform_code HAVING count(*) > 1"""
+
+_RANKING = """total_sales IS NULL, critic_score IS NULL, total_sales DESC NULLS LAST, critic_score DESC NULLS LAST, last_update DESC NULLS LAST,
+  image NULLS LAST, genre NULLS LAST, publisher NULLS LAST, developer NULLS LAST, na_sales NULLS LAST, jp_sales NULLS LAST, pal_sales NULLS LAST,
+  other_sales NULLS LAST, release_date NULLS LAST, file_id NULLS LAST"""
+
+SOURCE_REVISION_RANKING_SQL = WITH_SILVER + f""",
+d AS (SELECT * FROM cleansed WHERE title <> '' AND platform_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY title, platform_code, file_id ORDER BY {_RANKING}) = 1),
+o AS (SELECT f.source_name, {_x('total_sales')} AS s, {_x('critic_score')} AS c, lag({_x('total_sales')}) OVER w AS ls, lag({_x('critic_score')}) OVER w AS lc
+      FROM d JOIN feed_files f ON d.file_id = f.file_id
+      WINDOW w AS (PARTITION BY title, platform_code ORDER BY f.snapshot_date NULLS LAST, f.received_at NULLS LAST, f.file_id)),
+n AS (SELECT source_name, count(s - ls) AS a, count(*) FILTER (WHERE s <> ls) AS b, count(c - lc) AS e, count(*) FILTER (WHERE c <> lc) AS g,
+             CAST(coalesce(sum(abs(s - ls)), 0) AS DOUBLE) AS change FROM o GROUP BY source_name)
+SELECT source_name, a AS sales_compared, b AS sales_revised, e AS scores_compared, g AS scores_revised, change AS sales_change,
+       {_ratio('(b + g)', '(a + e)')} AS revised_pct, CAST(rank() OVER (ORDER BY (b + g) / NULLIF(a + e, 0) DESC NULLS LAST) AS INTEGER) AS revision_rank FROM n"""
+
+RELEASE_MONTH_SALES_SQL = WITH_SILVER + f""",
+m AS (SELECT genre, CAST(month(release_date) AS INTEGER) AS release_month, count(*) AS n, sum({_x('total_sales')}) AS s FROM silver
+      WHERE genre IS NOT NULL AND release_date IS NOT NULL AND total_sales IS NOT NULL AND NOT is_approximate_date GROUP BY ALL),
+t AS (SELECT genre, sum(n) AS all_n, sum(s) AS all_s FROM m GROUP BY genre)
+SELECT genre, release_month, n AS listings, {_ratio('s', 'n', 3, 1)} AS avg_sales, {_ratio('(s * all_n)', '(all_s * n)')} AS index_pct,
+       CAST((SELECT 1 + count(*) FROM m o WHERE o.genre = m.genre AND o.s * m.n > m.s * o.n) AS INTEGER) AS month_rank
+FROM m JOIN t USING (genre)"""
+
+PLATFORM_FAMILY_GENERATION_OVERLAP_SQL = WITH_SILVER + f""",
+c AS (SELECT platform_code, platform_family AS family, generation FROM platform_codes JOIN platform_generations USING (platform_code) WHERE generation IS NOT NULL),
+p AS (SELECT a.family, a.generation AS older, min(b.generation) AS newer FROM c a JOIN c b ON a.family = b.family AND a.generation < b.generation GROUP BY ALL),
+r AS (SELECT family, generation, title, {_x('total_sales')} AS s, release_year FROM silver JOIN c USING (platform_code) WHERE title <> ''),
+x AS (SELECT p.family, older, newer, r.generation = older AS is_older, s, title, release_year,
+             title IN (SELECT title FROM r o WHERE o.family = p.family AND o.generation = older)
+             AND title IN (SELECT title FROM r o WHERE o.family = p.family AND o.generation = newer) AS shared
+      FROM p LEFT JOIN r ON r.family = p.family AND r.generation IN (older, newer)),
+g AS (SELECT family, older, newer, count(DISTINCT title) FILTER (WHERE shared) AS titles, coalesce(sum(s), 0) AS everything,
+             coalesce(sum(s) FILTER (WHERE shared), 0) AS both_s, coalesce(sum(s) FILTER (WHERE shared AND is_older), 0) AS older_s,
+             max(release_year) FILTER (WHERE shared AND is_older) AS last_year FROM x GROUP BY ALL)
+SELECT family AS platform_family, older AS older_generation, newer AS newer_generation, titles AS shared_titles,
+       {_ratio('both_s', 'everything')} AS shared_sales_pct, {_ratio('older_s', 'both_s')} AS older_sales_pct, last_year AS last_older_year FROM g"""
+
+_SPACES = "[" + "".join(chr(c) for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)) + "]"
+GAME_MASTER_BUILD_SQL = WITH_SILVER + f""",
+k AS (SELECT *, regexp_replace(lower(title), '{_SPACES}', '', 'g') AS folded FROM silver),
+q AS (SELECT *, CASE WHEN folded <> '' AND platform IS NOT NULL THEN [platform, folded] ELSE ['row', title, platform_code] END AS game FROM k),
+o AS (SELECT *, row_number() OVER (PARTITION BY game ORDER BY {_RANKING}, title NULLS LAST, platform_code NULLS LAST) AS place FROM q),
+r AS (SELECT game, count(*) AS variants, {_r(f"coalesce(sum({_x('total_sales')}) FILTER (WHERE place > 1), 0)", 2)} AS repeated FROM o GROUP BY game)
+SELECT title, platform_code, platform, genre, publisher, critic_score, total_sales, variants, repeated AS repeated_sales
+FROM o JOIN r ON o.game IS NOT DISTINCT FROM r.game WHERE place = 1"""
+
+
+def _chapter(report: str, sql: str, order: str, label: str, value: str) -> str:
+    return f"""SELECT '{report}' AS report_name, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {label} AS label, {value} AS value
+FROM ({sql})"""
+
+
+MARKET_REPORT_BOOK_SQL = " UNION ALL ".join([
+    _chapter("platform_decade_leaders", PLATFORM_DECADE_LEADERS_SQL, "decade, sales DESC, platform NULLS LAST", "decade || ' | ' || coalesce(platform, '')", "sales"),
+    _chapter("decade_regional_sales", DECADE_REGIONAL_SALES_SQL, "decade", "decade", "total_sales"),
+    _chapter("genre_publisher_top10", GENRE_PUBLISHER_TOP10_SQL, "rank", "coalesce(genre, '') || ' | ' || coalesce(publisher, '')", "sales"),
+    _chapter("publisher_period_share", _period_share("publisher", ", rn"), "period, rn", "period || ' | ' || publisher", "share_pct"),
+    _chapter("publisher_concentration", PUBLISHER_CONCENTRATION_SQL, "period", "period", "top5_share_pct"),
+    _chapter("score_band_sales", SCORE_BAND_SALES_SQL, "min_score", "band", "avg_sales"),
+    _chapter("acclaimed_best_sellers", ACCLAIMED_BEST_SELLERS_SQL, "rank", "coalesce(title, '') || ' | ' || coalesce(platform, '')", "sales"),
+])
+
+
+# Query name -> reference SQL, for the queries whose result the SQL states fully.
 REFERENCE_SQL = {
+    "duplicate_value_drift": DUPLICATE_VALUE_DRIFT_SQL,
+    "source_revision_ranking": SOURCE_REVISION_RANKING_SQL,
+    "release_month_sales": RELEASE_MONTH_SALES_SQL,
+    "platform_family_generation_overlap": PLATFORM_FAMILY_GENERATION_OVERLAP_SQL,
+    "game_master_build": GAME_MASTER_BUILD_SQL,
+    "market_report_book": MARKET_REPORT_BOOK_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "game_series_sales": GAME_SERIES_SALES_SQL,
     "listing_gap_fill": LISTING_GAP_FILL_SQL,

@@ -153,14 +153,14 @@ def _period_sums(flat: DataFrame, by: str, periods: Sequence[tuple[str, int, int
 
 
 def publisher_share(flat: DataFrame, periods: Sequence[tuple[str, int, int]] = DECADE_PERIODS,
-                    n: int = 5, by: str = "publisher") -> DataFrame:
+                    n: int = 5, by: str = "publisher", ranked: bool = False) -> DataFrame:
     """Top ``n`` publishers (or groups, ``by="publisher_group"``) per period by exact sales,
-    with their share of all known-publisher sales of the period."""
+    with their share of all known-publisher sales of the period and, if ``ranked``, their rank."""
     sums = _period_sums(flat, by, periods)
     with_total = sums.withColumn("market", F.sum("s").over(Window.partitionBy("period")))
-    top = top_n_per_group(with_total, ["period"], [F.col("s").desc(), F.col(by).asc()], n, "rn")
+    top = top_n_per_group(with_total, ["period"], [F.col("s").desc(), F.col(by).asc()], n)
     return top.select("period", by, round_half_away("s", 1).alias("sales"),
-                      round_ratio("s", "market", 1).alias("share_pct"))
+                      round_ratio("s", "market", 1).alias("share_pct"), *(["rank"] if ranked else []))
 
 
 def publisher_concentration(flat: DataFrame, periods: Sequence[tuple[str, int, int]] = DECADE_PERIODS,
@@ -471,3 +471,49 @@ def series_sales(silver: DataFrame) -> DataFrame:
     return entries.groupBy(series_name("entry").alias("series")).agg(
         F.count(F.lit(1)).alias("entries"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
         round_half_away(F.sum("sum"), 2).alias("sales"), best["entry"].alias("best_entry"))
+
+
+# ---------------------------------------------------------------- release months and generations
+
+
+def release_month_sales(silver: DataFrame) -> DataFrame:
+    """Per genre and release month: listings, mean sales, the mean against the genre's own, and the month's rank.
+
+    Approximate release dates are left out.  Months are ranked by exact sums in millionths, so equal means share a rank.
+    """
+    rows = _known(silver, "genre", "release_date", TOTAL).where(~F.col("is_approximate_date"))
+    months = rows.groupBy("genre", F.month("release_date").alias("release_month")).agg(F.count(F.lit(1)).alias("listings"), exact_sum(TOTAL).alias("s"))
+    genre = Window.partitionBy("genre")
+    mean = (F.col("s") * 1_000_000).cast("double") / F.col("listings")
+    return months.withColumns({"all_listings": F.sum("listings").over(genre), "all_sales": F.sum("s").over(genre)}).select(
+        "genre", "release_month", "listings",
+        round_ratio(F.col("s"), F.col("listings").cast("decimal(20,0)"), 3, 1).alias("avg_sales"),
+        round_ratio(F.col("s").cast("decimal(24,6)") * F.col("all_listings").cast("decimal(13,0)"),
+                    F.col("all_sales").cast("decimal(24,6)") * F.col("listings").cast("decimal(13,0)"), 1).alias("index_pct"),
+        F.rank().over(genre.orderBy(mean.desc())).alias("month_rank"))
+
+
+def generation_overlap(silver: DataFrame, platform_codes: DataFrame, generations: DataFrame) -> DataFrame:
+    """For adjacent hardware generations of a platform family: the titles sold on both, and their share of sales.
+
+    Each title's sales are summed per generation once; its next generation is the following row of the
+    same title, so titles are never joined with themselves.
+    """
+    steps = platform_codes.join(generations.where("generation is not null"), "platform_code").select("platform_code", "platform_family", "generation")
+    pairs = steps.select("platform_family", "generation").distinct().withColumn(
+        "newer", F.lead("generation").over(Window.partitionBy("platform_family").orderBy("generation"))).where("newer is not null")
+    titles = silver.where("title <> ''").select("title", "platform_code", TOTAL, "release_year").join(steps, "platform_code").groupBy(
+        "platform_family", "title", "generation").agg(F.coalesce(exact_sum(TOTAL), F.lit(0).cast("decimal(34,6)")).alias("s"), F.max("release_year").alias("last_year"))
+    totals = titles.groupBy("platform_family", "generation").agg(F.sum("s").alias("all_sales"))
+    following = Window.partitionBy("platform_family", "title").orderBy("generation")
+    both = titles.withColumns({"next": F.lead("generation").over(following), "next_s": F.lead("s").over(following)}).join(
+        pairs.withColumnRenamed("newer", "next"), ["platform_family", "generation", "next"]).groupBy("platform_family", "generation").agg(
+        F.count(F.lit(1)).alias("shared"), F.sum("s").alias("older_s"), F.sum("next_s").alias("newer_s"), F.max("last_year").alias("last_older_year"))
+    newer_totals = totals.withColumnsRenamed({"generation": "newer", "all_sales": "newer_all"})
+    zero = F.lit(0).cast("decimal(34,6)")
+    older, newer, old_all, new_all = (F.coalesce(c, zero).cast("decimal(30,6)") for c in ("older_s", "newer_s", "all_sales", "newer_all"))
+    return pairs.join(totals, ["platform_family", "generation"], "left").join(newer_totals, ["platform_family", "newer"], "left").join(
+        both, ["platform_family", "generation"], "left").select(
+        "platform_family", F.col("generation").alias("older_generation"), F.col("newer").alias("newer_generation"),
+        F.coalesce("shared", F.lit(0)).alias("shared_titles"), round_ratio(older + newer, old_all + new_all, 1).alias("shared_sales_pct"),
+        round_ratio(older, older + newer, 1).alias("older_sales_pct"), "last_older_year")

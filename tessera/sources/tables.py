@@ -13,6 +13,7 @@ then replaces it whole.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -133,10 +134,26 @@ class Warehouse:
         """
         return self.read_files(layer, name) if self.has_files(layer, name) else None
 
+    def current_location(self, layer: str, name: str) -> str:
+        """The folder the catalog entry reads, which ``switch`` may have moved."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"] if rows else ""
+
+    def switch(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace a table by ``df``, which may read the table itself, in one step.
+
+        The rows are written to a new folder and the catalog entry is pointed at it, so readers see
+        the old table or the new one and a stopped write changes nothing.  The old folder stays.
+        """
+        folder = f"{self.location(layer, name)}@{uuid.uuid4().hex[:12]}"
+        df.write.format(self.format).save(folder)
+        self.spark.sql(f"ALTER TABLE {self.table_name(layer, name)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.databases[layer]}.{name}")
+        return self.read(layer, name)
+
     def _is_here(self, layer: str, name: str) -> bool:
         """Whether the catalog entry names this warehouse's location."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}").where("col_name = 'Location'").collect()
-        plain = [re.sub("^file:/+", "/", p.rstrip("/")) for p in (rows[0]["data_type"] if rows else "", self.location(layer, name))]
+        plain = [re.sub("^file:/+", "/", p.rstrip("/")) for p in (self.current_location(layer, name), self.location(layer, name))]
         return plain[0] == plain[1]
 
     def exists(self, layer: str, name: str) -> bool:
@@ -149,6 +166,17 @@ class Warehouse:
         return self.read(layer, name)
 
 
+def files_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when a file under ``paths`` is added, removed or rewritten.
+
+    Names, sizes and times are taken from a file listing spread over tasks; no content is read.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+              .select(F.xxhash64("path", "modificationTime", "length").alias("h"), "length"))
+    row = listed.agg(F.count("h"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.bit_xor("h"), F.lit(0))).first()
+    return "-".join(str(v) for v in row)
+
+
 def table_detail(spark: SparkSession, table: str) -> DataFrame:
     """One row describing a file-based table's storage: format, location, files, bytes, rows.
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("game_listings", "feed_files", "platform_codes", "publisher_groups")
+INPUT_TABLES = ("game_listings", "feed_files", "platform_codes", "publisher_groups", "platform_generations")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
