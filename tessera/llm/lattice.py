@@ -38,17 +38,35 @@ def nearest_points(y: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
+#: Lattice points that name a cell together.  With one, cells fill up from some ten thousand vectors on.
+POINTS = 2
+
+
+def _near_points(y: np.ndarray, others: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest lattice point of each row and the ``others`` next to it, with their squared distances."""
+    home = nearest_points(y)
+    closest = np.argsort(-((y - home) @ _STEPS.T), axis=1, kind="stable")[:, :others]
+    points = np.concatenate([home[:, None], home[:, None] + _STEPS[closest]], axis=1)
+    return points, ((y[:, None] - points) ** 2).sum(axis=2)
+
+
 def cell_ids(unit: np.ndarray, tables: int, probes: int, width: float, seed: int) -> np.ndarray:
-    """Cells of unit vectors: for each row and table its own cell, then the ``probes`` nearest others."""
+    """Cells of unit vectors: for each row and table its own cell, then the ``probes`` nearest others.
+
+    A cell is named by the lattice points of ``POINTS`` independent projections.
+    """
     random = np.random.default_rng(seed)
     out = np.empty((len(unit), tables, probes + 1), np.int64)
     for table in range(tables):
-        y = unit @ random.standard_normal((unit.shape[1], 8)) / width
-        home = nearest_points(y)
-        closest = np.argsort(-((y - home) @ _STEPS.T), axis=1, kind="stable")[:, :probes]
-        points = np.concatenate([home[:, None], home[:, None] + _STEPS[closest]], axis=1)
-        key = np.full(points.shape[:2], table + 1, np.uint64)
-        for k in range(8):
-            key = mix(key ^ (points[:, :, k] * 2).astype(np.int64).view(np.uint64))
+        key, away = np.full((len(unit), 1), table + 1, np.uint64), np.zeros((len(unit), 1))
+        for _ in range(POINTS):
+            points, distance = _near_points(unit @ random.standard_normal((unit.shape[1], 8)) / width, probes)
+            pairs = np.repeat(key, probes + 1, axis=1)
+            points = np.tile(points, (1, key.shape[1], 1))
+            for k in range(8):
+                pairs = mix(pairs ^ (points[:, :, k] * 2).astype(np.int64).view(np.uint64))
+            total = np.repeat(away, probes + 1, axis=1) + np.tile(distance, (1, key.shape[1]))
+            nearest = np.argsort(total, axis=1, kind="stable")[:, :probes + 1]
+            key, away = np.take_along_axis(pairs, nearest, axis=1), np.take_along_axis(total, nearest, axis=1)
         out[:, table] = key.view(np.int64)
     return out

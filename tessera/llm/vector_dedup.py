@@ -1,7 +1,7 @@
 """Near-duplicate vectors by lattice hashing.
 
 Each vector is projected to eight dimensions several times, and each projection
-is decoded to its cell of the E8 lattice.  A vector is compared with those whose
+is decoded to a point of the E8 lattice; two points name a cell.  A vector is compared with those whose
 own cell is the same or one of the next nearest, in any table, and every link is
 verified by cosine.  Equal vectors are first merged to one with a weight.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.lattice import cell_ids
 from tessera.operators.graph import connected_components
 
-TABLES, PROBES, WIDTH, SEED = 8, 4, 1.0, 11
+TABLES, PROBES, WIDTH, SEED = 8, 4, 1.4, 11
 #: Vectors in a block; a block is compared with itself and with each other block of its cell.
 BLOCK_ROWS = 2000
 _ROWS_AT_ONCE = 256

@@ -164,6 +164,23 @@ def test_words_encode_like_whole_texts():
     assert [e.tolist() for e in encoder.encode(texts)] == [encoder.encoding.encode_ordinary(t) for t in texts]
 
 
+def test_lattice_cells_hold_near_vectors_and_stay_small():
+    draw = np.random.default_rng(3)
+    near, step, others = (vector_dedup.unit_rows(draw.standard_normal((n, 64))) for n in (2000, 2000, 40000))
+    step = vector_dedup.unit_rows(step - (near * step).sum(axis=1)[:, None] * near)
+    moved = 0.98 * near + np.sqrt(1 - 0.98 ** 2) * step
+
+    def cells(unit):
+        return vector_dedup.cell_ids(unit, vector_dedup.TABLES, vector_dedup.PROBES, vector_dedup.WIDTH, vector_dedup.SEED)
+
+    a, b = cells(near), cells(moved)
+    meet = (a[:, :, :1] == b).any(axis=(1, 2)) | (b[:, :, :1] == a).any(axis=(1, 2))
+    assert meet.mean() >= 0.999
+    found = cells(others)[:, 0]
+    homes = dict(zip(*np.unique(found[:, 0], return_counts=True), strict=True))
+    assert sum(homes.get(c, 0) for c in found.ravel()) / len(found) - 1 < 0.5
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((40, 16))
