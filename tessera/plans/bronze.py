@@ -43,8 +43,9 @@ def manifest_lineage(manifest: DataFrame) -> DataFrame:
     )
 
 
-def stamp_lineage(rows: DataFrame, manifest: DataFrame, loaded_at: Column, on: str = "file_id") -> DataFrame:
-    """Attach manifest lineage and the load time to raw rows (left join: no row is lost).
+def stamp_lineage(rows: DataFrame, manifest: DataFrame, loaded_at: Column, on: str = "file_id",
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """Attach manifest lineage and the load time to raw rows (left join: no row is lost), keeping ``extra`` columns.
 
     The manifest grows with the data, so no broadcast is forced: the planner
     broadcasts it when its measured size is small and otherwise shuffles,
@@ -56,7 +57,7 @@ def stamp_lineage(rows: DataFrame, manifest: DataFrame, loaded_at: Column, on: s
     else:
         joined = rows.join(lineage.withColumnRenamed("source_file", "_name"),
                            F.col(on) == F.col("_name"), "left").drop("_name")
-    return joined.withColumn("loaded_at", loaded_at).select(*BRONZE_COLUMNS)
+    return joined.withColumn("loaded_at", loaded_at).select(*BRONZE_COLUMNS, *extra)
 
 
 def bronze_from_listings(listings: DataFrame, manifest: DataFrame, loaded_at: Column) -> DataFrame:

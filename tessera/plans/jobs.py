@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import DECADE_PERIODS
-from tessera.plans import analytics, book, gold, incremental, masters, models, quality, recall, reports
+from tessera.plans import analytics, book, catalog, drift, gold, incremental, masters, models, quality, recall, reports
 from tessera.plans.bronze import RAW_DISTINCT
 from tessera.plans.pipeline import refresh_gold, refresh_silver
 from tessera.functions.keys import surrogate_key
@@ -110,6 +110,13 @@ def gold_table_census(spark: SparkSession, folder: str) -> DataFrame:
     return gold.gold_census(tables)
 
 
+def gold_data_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the catalogue of the gold tables: each column's type, meaning, gaps, distinct values and range."""
+    silver = _mart(spark, folder).silver
+    tables = gold.build_dimensions(silver) | {"fact_sales": gold.build_fact(silver)}
+    return job_warehouse(spark, folder).overwrite(catalog.gold_catalog(spark, tables), "reports", "gold_data_catalog")
+
+
 def surrogate_key_collision_check(spark: SparkSession, folder: str) -> DataFrame:
     """Key values shared by different natural keys in the dimensions or the fact."""
     silver = _mart(spark, folder).silver
@@ -174,6 +181,12 @@ def duplicate_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_value_drift(_mart(spark, folder).cleansed)
 
 
+def delivery_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each export file's mix of platforms, genres and publishers departs from all earlier files."""
+    mart = _mart(spark, folder)
+    return drift.delivery_mix_drift(mart.cleansed, mart.manifest)
+
+
 def source_revision_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Sources ranked by how often they revise a listing's sales or score."""
     mart = _mart(spark, folder)

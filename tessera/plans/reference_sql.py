@@ -524,6 +524,22 @@ n AS (SELECT source_name, count(s - ls) AS a, count(*) FILTER (WHERE s <> ls) AS
 SELECT source_name, a AS sales_compared, b AS sales_revised, e AS scores_compared, g AS scores_revised, change AS sales_change,
        {_ratio('(b + g)', '(a + e)')} AS revised_pct, CAST(rank() OVER (ORDER BY (b + g) / NULLIF(a + e, 0) DESC NULLS LAST) AS INTEGER) AS revision_rank FROM n"""
 
+DELIVERY_MIX_DRIFT_SQL = WITH_SILVER + f""",
+v AS (SELECT file_id, unnest(['platform_code', 'genre', 'publisher']) AS column_name, unnest([platform_code, genre, publisher]) AS value
+      FROM cleansed WHERE file_id IN (SELECT file_id FROM feed_files)),
+k AS (SELECT file_id, column_name, value, count(*) AS n FROM v GROUP BY ALL),
+f AS (SELECT c.file_id, received_at, count(*) AS size FROM cleansed c JOIN feed_files m ON c.file_id = m.file_id GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (ORDER BY received_at, file_id) AS place, sum(size) OVER (ORDER BY received_at, file_id) - size AS earlier FROM f),
+g AS (SELECT o.file_id, o.size, o.earlier, k.column_name, k.value, sum(CASE WHEN p.file_id = o.file_id THEN n ELSE 0 END) AS a,
+             sum(CASE WHEN p.file_id <> o.file_id THEN n ELSE 0 END) AS b
+      FROM o JOIN o p ON p.place <= o.place JOIN k ON k.file_id = p.file_id WHERE o.place > 1 GROUP BY ALL),
+d AS (SELECT *, abs(CAST(a AS HUGEINT) * earlier - CAST(b AS HUGEINT) * size) AS moved FROM g),
+s AS (SELECT file_id, column_name, sum(moved) AS moved FROM d GROUP BY ALL)
+SELECT d.file_id, d.column_name, {_ratio('s.moved', '(2 * size * earlier)', 2)} AS drift_pct, value AS moved_value,
+       {_ratio('a', 'size', 2)} AS file_pct, {_ratio('b', 'earlier', 2)} AS earlier_pct
+FROM d JOIN s ON d.file_id = s.file_id AND d.column_name = s.column_name
+QUALIFY row_number() OVER (PARTITION BY d.file_id, d.column_name ORDER BY d.moved DESC, value NULLS LAST) = 1"""
+
 RELEASE_MONTH_SALES_SQL = WITH_SILVER + f""",
 m AS (SELECT genre, CAST(month(release_date) AS INTEGER) AS release_month, count(*) AS n, sum({_x('total_sales')}) AS s FROM silver
       WHERE genre IS NOT NULL AND release_date IS NOT NULL AND total_sales IS NOT NULL AND NOT is_approximate_date GROUP BY ALL),
@@ -574,6 +590,7 @@ MARKET_REPORT_BOOK_SQL = " UNION ALL ".join([
 
 # Query name -> reference SQL, for the queries whose result the SQL states fully.
 REFERENCE_SQL = {
+    "delivery_mix_drift": DELIVERY_MIX_DRIFT_SQL,
     "duplicate_value_drift": DUPLICATE_VALUE_DRIFT_SQL,
     "source_revision_ranking": SOURCE_REVISION_RANKING_SQL,
     "release_month_sales": RELEASE_MONTH_SALES_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.bronze import HeaderMismatchError, ingest_bronze, read_export_files, validate_headers
+from tessera.plans.layouts import load_by_name
 from tessera.plans.pipeline import check_row_counts
 from tessera.plans.schema import RAW_COLUMNS
 from tessera.sources.checksums import file_checksums
-from tessera.sources.delimited import inspect_csv
+from tessera.sources.delimited import inspect_csv, read_header
 from tessera.sources.tables import Warehouse, table_detail
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -96,3 +98,31 @@ def test_refresh_fails_when_row_counts_differ(spark):
     check_row_counts(rows, {"fact_sales": rows, "sales_flat": rows})
     with pytest.raises(ValueError, match="row counts differ"):
         check_row_counts(rows, {"fact_sales": rows.limit(2), "sales_flat": rows})
+
+
+def test_values_follow_their_column_names(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    # made-up listing lines for the test
+    write(landing, "old.csv", [HEADER, ",".join(RAW_COLUMNS)])
+    kept = [c for c in reversed(RAW_COLUMNS) if c != "genre"]
+    write(landing, "new.csv", [",".join(f" {c.upper()} " for c in kept) + ",Age_Rating,checksum,", ",".join(kept) + ",T,own,more"])
+    write(landing, "twice.csv", ["title,img,TITLE", "a,b,c"])
+    write(landing, "unlisted.csv", ["title", "a"])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), {k: f"layout_{k}" for k in ("bronze", "silver", "gold", "reports")})
+    rows = {r["source_file"]: r for r in load_by_name(spark, landing, manifest(spark, ["old.csv", "new.csv", "twice.csv"]), wh).collect()}
+    assert set(rows) == {"old.csv", "new.csv"}
+    assert all(rows["old.csv"][c] == c for c in RAW_COLUMNS) and rows["old.csv"]["age_rating"] is None
+    assert all(rows["new.csv"][c] == (c if c != "genre" else None) for c in RAW_COLUMNS)
+    assert [rows["new.csv"][c] for c in ("age_rating", "file_checksum", "checksum", "column_16", "file_id")] == ["T", "own", None, "more", 2]
+    report = {r["file_name"]: r for r in wh.read("reports", "file_layouts").collect()}
+    assert report["new.csv"]["missing"] == ["genre"] and report["new.csv"]["added"] == ["age_rating", "column_16", "file_checksum"]
+    assert not report["twice.csv"]["loaded"] and report["twice.csv"]["repeated"] == ["title"]
+
+
+def test_only_the_header_line_is_read(scratch):
+    path = os.path.join(scratch, "torn.csv.gz")
+    packed = gzip.compress(("a,b\n" + "".join(f"{i},{i * 7919 % 10007}\n" for i in range(200_000))).encode())
+    with open(path, "wb") as file:  # cut short on purpose: reading to the end would fail
+        file.write(packed[:len(packed) // 2])
+    assert read_header(f"file:{path}") == ["a", "b"]
