@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         yield pd.DataFrame({"term": found, "n": total[found]})
 
     encoder = WordEncoder(tokenizer_folder)
-    encoder_type, vocabulary = encoder.dtype, encoder.encoding.n_vocab
+    encoder_type, vocabulary = encoder.dtype, encoder.vocabulary_size
     totals = rests.select("ids").mapInPandas(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(vocabulary, np.int64)
     frequency[totals["term"].to_numpy(np.int64)] = totals["n"]

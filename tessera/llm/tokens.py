@@ -20,6 +20,8 @@ from tessera.llm.words import EXACT_BYTES, chunks, hash_runs
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one added token.  Its id is the first behind those of the merged bytes.
+END_OF_TEXT = "<|endoftext|>"
 #: Words kept between chunks; with chunks of this size a worker stays some 50 MB above its start.
 _MOST_CACHED = 100_000
 _SPACE = 32
@@ -35,11 +37,12 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 class WordEncoder:
-    """Encodes texts to arrays of token ids; strings that look like special tokens are ordinary text."""
+    """Encodes texts to arrays of token ids; texts are cut at the added token first, which has an id of its own."""
 
     def __init__(self, folder: str | None = None):
         self.encoding = load_encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
-        self.dtype = np.dtype("<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4")
+        self.vocabulary_size = self.encoding.n_vocab + 1  # with the added token
+        self.dtype = np.dtype("<u2" if self.encoding.n_vocab < 1 << 16 else "<u4")
         self.token_bytes = np.array([len(self.encoding.decode_single_token_bytes(i)) if i < self.encoding.n_vocab else 0
                                      for i in range(self.encoding.n_vocab)], np.int64)
         self._forget()
@@ -51,8 +54,15 @@ class WordEncoder:
         self.table = np.zeros(0, self.dtype)
 
     def encode(self, texts) -> Iterator[np.ndarray]:
+        mark = np.array([self.encoding.n_vocab], self.dtype)
         for part in chunks(texts):
-            yield from self._encode_chunk([(t or "").encode("utf-8", "replace") for t in texts[part]])
+            pieces = [(t or "").split(END_OF_TEXT) for t in texts[part]]
+            encoded = self._encode_chunk([p.encode("utf-8", "replace") for cut in pieces for p in cut])
+            for cut in pieces:
+                ids = next(encoded)
+                if len(cut) > 1:
+                    ids = np.concatenate([ids, *(a for _ in cut[1:] for a in (mark, next(encoded)))])
+                yield ids
 
     def _learn(self, raw: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode new words.  Those that could follow each other in a text are encoded as one text."""

@@ -119,9 +119,8 @@ def test_mix_takes_each_row_once_when_ids_are_null_or_shared(spark):
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
-    texts = _texts()
+    texts = [*_texts(), "a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>  y <|endoftext", "<|endoftext|> one two"]
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     wanted = [[*e.ids, 0] for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     found, sequences = {i: {} for i in range(len(texts))}, {}
     for r in packing.pack_documents(_docs(spark, texts)).collect():
