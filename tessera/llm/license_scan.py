@@ -1,7 +1,8 @@
 """Licences of files: by their own wording, else from the nearest directory that has a licence file.
 
 Passages that mention licensing are compared with licence templates by the
-cosine of sparse TF-IDF vectors; document frequencies come from all files.  A
+cosine of sparse TF-IDF vectors.  A word weighs by the share of all files that
+hold it, so a notice scores alike in a small and in a large collection.  A
 file without a licence of its own takes that of the licence file in its own or
 its nearest ancestor directory, found by joining directories on their paths.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,10 +20,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm.license_templates import TEMPLATES
 
-CUE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribut|free software|creative commons"
+CUE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribut|free software|public domain|creative commons"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 _TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _CUE = re.compile(CUE)
+#: Words in fewer than one of this many files all count as equally rare, so only common words are sent to the tasks.
+RAREST = 1000
+_FLUSH_TERMS = 200_000
 _PASSAGE = re.compile(r"\n+|(?<=[.!?;:])[ \t]+")
 
 
@@ -37,15 +42,15 @@ def passages(text: str) -> list[str]:
 
 
 class TemplateMatcher:
-    """Cosine of passages to every template; terms not in any template are as rare as can be."""
+    """Cosine of passages to every template; ``shares`` has the share of files for each term that is not among the rarest."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]], frequency: dict[str, int], files: int):
-        self.frequency, self.files = frequency, files
+    def __init__(self, templates: dict[str, tuple[str, ...]], shares: dict[str, float]):
+        self.shares = shares
         self.templates = [(name, self.vector(text)) for name, texts in templates.items() for text in texts]
 
     def vector(self, text: str) -> dict[str, float]:
         counts = Counter(terms(text))
-        raw = {t: (1 + math.log(n)) * math.log(1 + (self.files + 1) / (self.frequency.get(t, 0) + 1)) for t, n in counts.items()}
+        raw = {t: (1 + math.log(n)) * math.log(1 + 1 / self.shares.get(t, 1 / RAREST)) for t, n in counts.items()}
         norm = math.sqrt(sum(v * v for v in raw.values())) or 1.0
         return {t: v / norm for t, v in raw.items()}
 
@@ -60,17 +65,27 @@ class TemplateMatcher:
         return found[1], found[0]
 
 
-def term_frequencies(files: DataFrame, text_column: str, vocabulary: frozenset[str]) -> dict[str, int]:
-    """In how many of all files each term of the templates occurs."""
+def common_terms(files: DataFrame, text_column: str) -> dict[str, float]:
+    """The share of files that hold a term besides the one looked at, for terms in at least one of ``RAREST`` files.
+
+    So a word that only one notice has counts as rare, however few the files are.
+    Every term is counted, in Spark.  A file of n different terms adds at most n * RAREST / files to
+    the number of common ones, so the result is bounded by the files' mean length, not by their number.
+    """
     def count(batches):
         total: Counter[str] = Counter()
         for batch in batches:
             for text in batch[text_column]:
-                total.update(vocabulary.intersection(terms(text or "")))
+                total.update(set(terms(text or "")))
+                if len(total) > _FLUSH_TERMS:
+                    yield pd.DataFrame({"term": list(total), "n": list(total.values())})
+                    total.clear()
         yield pd.DataFrame({"term": list(total), "n": list(total.values())}).astype({"n": "int64", "term": "str"})
 
-    rows = files.select(text_column).mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return {r["term"]: r["n"] for r in rows.collect()}  # no longer than the templates' vocabulary
+    every = files.count()
+    rows = (files.select(text_column).mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+            .where((F.col("n") - 1) * RAREST >= every))
+    return {r["term"]: (r["n"] - 1) / every for r in rows.toLocalIterator()}
 
 
 def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str = "text",
@@ -82,11 +97,15 @@ def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str
     similar, then the first by name.  A file without either has nulls.  A null
     text has no wording; a null path inherits nothing.
     """
-    vocabulary = frozenset(t for texts in templates.values() for text in texts for t in terms(text))
-    matcher = TemplateMatcher(templates, term_frequencies(files, text_column, vocabulary), files.count())
+    known = files.sparkSession.sparkContext.broadcast(common_terms(files, text_column))
 
     @F.pandas_udf("license string, similarity double")
-    def match(texts: pd.Series) -> pd.DataFrame:
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        matcher = TemplateMatcher(templates, known.value)
+        for texts in batches:
+            yield best_matches(matcher, texts)
+
+    def best_matches(matcher: TemplateMatcher, texts: pd.Series) -> pd.DataFrame:
         found = [matcher.best(t) if t else (None, 0.0) for t in texts]
         return pd.DataFrame([(n, c) if c >= min_cosine else (None, None) for n, c in found], columns=["license", "similarity"]).astype(
             {"similarity": "float64"})
