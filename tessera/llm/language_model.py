@@ -1,11 +1,14 @@
 """Scoring text with a hashed maximum-entropy language model.
 
-The probability of a word is factored through its class, given by its last two
-bytes: ``P(word | before) = P(class | before) * P(word | class)``.  The class is
-predicted by a softmax over hashed features: pairs of preceding words' classes,
-the preceding word, and the word before that (a skip feature).  Within a class,
-words follow their smoothed counts.  With all weights at zero the model equals
-the smoothed unigram model, so training starts from there.
+The probability of a word is factored: first its class, given by its last two
+bytes, then the word within the class, by binary choices that each halve the
+class's words by one bit of their hashes.  The class is predicted by a softmax
+and every choice by a logistic function over hashed features: pairs of
+preceding words' classes, the preceding word, and the word before that (a skip
+feature).  So context also tells words of one class apart.  Where the choices
+end, few words are left, and these follow their smoothed counts.  With all
+weights at zero the model equals the smoothed unigram model, so training starts
+from there.
 
 Training makes rounds over disjoint parts of the training texts.  In a round
 every task descends on its own texts from the common weights; the tasks'
@@ -28,6 +31,10 @@ from tessera.llm.words import chunks, mix, per_text, split_words
 CLASSES = 32
 SLOTS = 1 << 13
 BATCH_TOKENS = 1 << 13
+#: Choices within a class and weights for them grow with the counted vocabulary, up to what every task can hold (8 MB).
+WORDS_PER_LEAF = 8
+MOST_CHOICES = 15
+WORD_SLOTS = (1 << 16, 1 << 20)
 #: No more words than this can each make up 1/COMMON_SHARE of the tokens.
 COMMON_SHARE = 1_000_000
 _END = np.uint64(0x5EED0E0F7E47)
@@ -45,8 +52,8 @@ def text_tokens(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.insert(words.hashes, stops, _END).view(np.int64), np.insert(classes, stops, _END_CLASS), first)
 
 
-def context_slots(tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Four hashed features of what stands before each token, within its own text."""
+def context_features(tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What stands before each token within its own text: slots of four features, and the two preceding words."""
     n = len(tokens)
     place = np.arange(n) - np.repeat(first[:-1], np.diff(first))
 
@@ -56,9 +63,9 @@ def context_slots(tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) ->
         return np.where(place >= k, moved, outside)
 
     c1, c2, c3 = (before(classes, k, CLASSES) for k in (1, 2, 3))
-    w1, w2 = before(tokens, 1, 1), before(tokens, 2, 2)
-    keys = (c1 * 64 + c2 + (1 << 20), (c1 * 64 + c2) * 64 + c3 + (1 << 21), w1, w2 ^ (1 << 40))
-    return np.stack([(mix(k.view(np.uint64)) >> np.uint64(51)).astype(np.int64) for k in keys], axis=1)
+    w1, w2 = before(tokens, 1, 1), before(tokens, 2, 2) ^ (1 << 40)
+    keys = (c1 * 64 + c2 + (1 << 20), (c1 * 64 + c2) * 64 + c3 + (1 << 21), w1, w2)
+    return np.stack([(mix(k.view(np.uint64)) >> np.uint64(51)).astype(np.int64) for k in keys], axis=1), np.stack([w1, w2], axis=1)
 
 
 def _log_classes(weights: np.ndarray, prior: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -70,31 +77,99 @@ def _log_classes(weights: np.ndarray, prior: np.ndarray, slots: np.ndarray) -> n
     return logits
 
 
+@dataclass
+class Priors:
+    """The unigram model in the factors of the full one.
+
+    ``classes`` holds log probabilities; ``odds`` the log odds of each choice, for each class as a heap.
+    """
+
+    classes: np.ndarray
+    odds: np.ndarray
+    word_slots: int
+
+    @classmethod
+    def from_masses(cls, masses: np.ndarray, words: int) -> Priors:
+        """``masses`` has a row for each class and in it the smoothed counts behind each outcome of the choices."""
+        total = masses.sum(axis=1)
+        odds = np.zeros(masses.shape, np.float32)
+        while masses.shape[1] > 1:
+            halves = masses.reshape(len(masses), -1, 2)
+            nodes = halves.shape[1]
+            odds[:, nodes:2 * nodes] = np.log(halves[:, :, 1] / halves[:, :, 0])
+            masses = halves.sum(axis=2)
+        least, most = WORD_SLOTS
+        return cls(np.log(total / total.sum()).astype(np.float32), odds.ravel(), min(most, max(least, 1 << (words // 4).bit_length())))
+
+    @property
+    def choices(self) -> int:
+        return (len(self.odds) // CLASSES).bit_length() - 1
+
+    def way(self, tokens: np.ndarray, classes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every token and choice: the node, which way the token goes (0 or 1), and the slots of both context features."""
+        levels = np.arange(self.choices)
+        leaf = (tokens & ((1 << self.choices) - 1))[:, None]
+        node = (classes[:, None] << self.choices) + (1 << levels) + (leaf >> (self.choices - levels))
+        bit = (leaf >> (self.choices - 1 - levels)) & 1
+        keys = (words[:, None, :] ^ (node * 0x9E3779B97F4A7)[:, :, None]).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        return node, bit, (keys >> np.uint64(65 - self.word_slots.bit_length())).astype(np.int64)
+
+
+def _log_choice(bit: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return -np.logaddexp(0, np.where(bit == 1, -odds, odds))
+
+
+def context_gain(weights: np.ndarray, priors: Priors, tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How much likelier context makes each token than its count alone, as a natural logarithm."""
+    slots, words = context_features(tokens, classes, first)
+    by_class, by_word = weights[:SLOTS * CLASSES].reshape(SLOTS, CLASSES), weights[SLOTS * CLASSES:]
+    gain = np.zeros(len(tokens))
+    for i in range(0, len(tokens), BATCH_TOKENS):
+        part = slice(i, i + BATCH_TOKENS)
+        y = classes[part]
+        node, bit, cells = priors.way(tokens[part], y, words[part])
+        odds = priors.odds[node]
+        gain[part] = (_log_classes(by_class, priors.classes, slots[part])[np.arange(len(y)), y] - priors.classes[y]
+                      + (_log_choice(bit, odds + by_word[cells].sum(axis=2)) - _log_choice(bit, odds)).sum(axis=1))
+    return gain
+
+
 @dataclass
 class Descent:
-    """One task's gradient descent with a step size per weight."""
+    """One task's gradient descent with a step size per weight; weights of classes come first, then those of choices."""
 
     weights: np.ndarray
-    prior: np.ndarray
+    priors: Priors
     rate: float = 0.3
     tokens: int = 0
 
     def __post_init__(self):
-        self.squares = np.full_like(self.weights, 1e-6)
+        self.by_class, self.by_word = self.weights[:SLOTS * CLASSES].reshape(SLOTS, CLASSES), self.weights[SLOTS * CLASSES:]
+        self.class_squares = np.full_like(self.by_class, 1e-6)
+        self.word_squares = np.full_like(self.by_word, 4.0)
 
-    def learn(self, slots: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> None:
+        slots, words = context_features(tokens, classes, first)
         columns = np.arange(CLASSES)
         for i in range(0, len(classes), BATCH_TOKENS):
             part, y = slots[i:i + BATCH_TOKENS], classes[i:i + BATCH_TOKENS]
-            error = np.exp(_log_classes(self.weights, self.prior, part))
+            error = np.exp(_log_classes(self.by_class, self.priors.classes, part))
             error[np.arange(len(y)), y] -= 1
             cells = (part[:, :, None] * CLASSES + columns).ravel()
             spread = np.broadcast_to(error[:, None, :], (*part.shape, CLASSES)).ravel()
             gradient = np.bincount(cells, spread, SLOTS * CLASSES).reshape(SLOTS, CLASSES) / len(y)
-            self.squares += gradient ** 2
-            self.weights -= (self.rate * gradient / np.sqrt(self.squares)).astype(np.float32)
+            self.class_squares += gradient ** 2
+            self.by_class -= (self.rate * gradient / np.sqrt(self.class_squares)).astype(np.float32)
+            self._learn_choices(tokens[i:i + BATCH_TOKENS], y, words[i:i + BATCH_TOKENS])
             self.tokens += len(y)
 
+    def _learn_choices(self, tokens: np.ndarray, classes: np.ndarray, words: np.ndarray) -> None:
+        node, bit, cells = self.priors.way(tokens, classes, words)
+        error = 1 / (1 + np.exp(-(self.priors.odds[node] + self.by_word[cells].sum(axis=2)))) - bit
+        gradient = np.bincount(cells.ravel(), np.repeat(error.ravel(), 2), len(self.by_word)).astype(np.float32)
+        self.word_squares += gradient ** 2
+        self.by_word -= self.rate * gradient / np.sqrt(self.word_squares)
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``(word, class, n)`` over all texts, the end of each text counted as a word."""
@@ -124,21 +199,20 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
 
 
-def train_rounds(texts: DataFrame, prior: np.ndarray, rounds: int) -> np.ndarray:
+def train_rounds(texts: DataFrame, priors: Priors, rounds: int) -> np.ndarray:
     """Average of the tasks' weights after ``rounds`` rounds, each over its own part of the texts."""
-    weights = np.zeros((SLOTS, CLASSES), np.float32)
+    weights = np.zeros(SLOTS * CLASSES + priors.word_slots, np.float32)
     for number in range(rounds):
         start = texts.sparkSession.sparkContext.broadcast(weights)
 
         def descend(batches, start=start):
-            task = Descent(start.value.copy(), prior)
+            task = Descent(start.value.copy(), priors)
             for batch in batches:
                 column = batch["text"].tolist()
                 for part in chunks(column):
-                    tokens, classes, first = text_tokens(column[part])
-                    task.learn(context_slots(tokens, classes, first), classes)
+                    task.learn(*text_tokens(column[part]))
             if task.tokens:
-                moved = (task.weights - start.value).ravel()
+                moved = task.weights - start.value
                 cells = np.flatnonzero(moved)
                 yield pd.DataFrame({"cell": np.append(cells, -1), "moved": np.append(moved[cells] * task.tokens, task.tokens)})
 
@@ -146,9 +220,9 @@ def train_rounds(texts: DataFrame, prior: np.ndarray, rounds: int) -> np.ndarray
         total = part.mapInPandas(descend, "cell long, moved double").groupBy("cell").agg(F.sum("moved").alias("moved")).toPandas()
         cells, moved = total["cell"].to_numpy(), total["moved"].to_numpy()
         if (cells < 0).any():
-            step = np.zeros(SLOTS * CLASSES)
+            step = np.zeros(len(weights), np.float32)
             step[cells[cells >= 0]] = moved[cells >= 0] / moved[cells < 0][0]
-            weights = weights + step.reshape(SLOTS, CLASSES).astype(np.float32)
+            weights = weights + step
     return weights
 
 
@@ -167,27 +241,26 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                         training.alias("training"))
     learned = texts.where("training").select("text")
     counts = count_tokens(learned).checkpoint()
-    masses = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
-    tokens, different = int(masses["n"].sum()), int(masses["v"].sum())
-    mass = np.full(CLASSES, 1.0 / CLASSES)
-    mass[masses["class"].to_numpy(np.int64)] += (masses["n"] + masses["v"]).to_numpy(float)
-    prior = np.log(mass / mass.sum()).astype(np.float32)
-    weights = train_rounds(learned, prior, rounds)
+    tokens, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    outcomes = 1 << min(MOST_CHOICES, (different // (CLASSES * WORDS_PER_LEAF)).bit_length() + 1)
+    leaf = F.col("class") * outcomes + F.col("word").bitwiseAND(F.lit(outcomes - 1))
+    found = counts.groupBy(leaf.alias("leaf")).agg((F.sum("n") + F.count("n")).alias("mass")).toPandas()
+    masses = np.full(CLASSES * outcomes, 1.0 / (CLASSES * outcomes))
+    masses[found["leaf"].to_numpy(np.int64)] += found["mass"].to_numpy(float)
+    priors = Priors.from_masses(masses.reshape(CLASSES, outcomes), different)
+    weights = train_rounds(learned, priors, rounds)
 
     common = counts.where(F.col("n") * COMMON_SHARE >= tokens).select("word", "n").toPandas().sort_values("word")
     shared = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), weights, prior))
+        (common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), weights, priors))
 
     def score(batches):
-        words, seen, weights, prior = shared.value
+        words, seen, weights, priors = shared.value
         for batch in batches:
             column = batch["text"].tolist()
             for part in chunks(column):
                 tokens, classes, first = text_tokens(column[part])
-                slots = context_slots(tokens, classes, first)
-                gain = np.concatenate([
-                    _log_classes(weights, prior, slots[i:i + BATCH_TOKENS])[np.arange(len(classes[i:i + BATCH_TOKENS])), classes[i:i + BATCH_TOKENS]]
-                    for i in range(0, len(classes), BATCH_TOKENS)]) - prior[classes]
+                gain = context_gain(weights, priors, tokens, classes, first)
                 at = np.searchsorted(words, tokens).clip(0, max(len(words) - 1, 0))
                 known = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
                 n = np.where(known, seen[at], 0) if len(words) else np.zeros(len(tokens), np.int64)
@@ -195,7 +268,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 bounds = np.searchsorted(rare, first)
                 yield pd.DataFrame({
                     "id": batch["id"].iloc[part], "n_tokens": np.diff(first), "common": per_text(first, known.astype(np.int64)),
-                    "base": per_text(first, np.log10(n + 1.0)), "gain": per_text(first, gain.astype(float)) / np.log(10),
+                    "base": per_text(first, np.log10(n + 1.0)), "gain": per_text(first, gain) / np.log(10),
                     "rare": [tokens[rare[a:b]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]})
 
     kind = docs.schema[id_column].dataType.simpleString()

@@ -223,6 +223,31 @@ def test_text_probability(spark):
     assert score > base
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    # Both endings are equally frequent and of one class; only the word before decides.
+    texts = [f"{a} {b} {i}" for i in range(8000) for a, b in (("red", "hat"), ("blue", "cat"))]
+    asked = ["red hat", "blue cat", "red cat", "blue hat"]
+    docs = _docs(spark, [*texts, *asked])
+    found = {r["doc_id"] - len(texts): r for r in language_model.score_texts(docs, docs["doc_id"] < len(texts)).collect()}
+    assert all(math.isclose(found[i]["base_score"], found[0]["base_score"], rel_tol=1e-9) for i in range(4))
+    assert min(found[0]["score"], found[1]["score"]) > max(found[2]["score"], found[3]["score"]) + 0.1
+
+
+def test_model_probabilities_add_up_to_one():
+    """Over every outcome of class and choices, in any context and with any weights."""
+    dice = np.random.default_rng(3)
+    priors = language_model.Priors.from_masses(dice.random((language_model.CLASSES, 8)) + 0.1, 100)
+    weights = dice.normal(size=language_model.SLOTS * language_model.CLASSES + priors.word_slots).astype(np.float32)
+    total = 0.0
+    for c in range(language_model.CLASSES):
+        for leaf in range(8):
+            tokens, classes, first = np.array([77, 123, leaf]), np.array([4, 9, c]), np.array([0, 3])
+            node, bit, _ = priors.way(tokens[2:], classes[2:], np.zeros((1, 2), np.int64))
+            unigram = priors.classes[c] + language_model._log_choice(bit, priors.odds[node]).sum()
+            total += math.exp(unigram + language_model.context_gain(weights, priors, tokens, classes, first)[2])
+    assert math.isclose(total, 1, rel_tol=1e-4)
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, quality int")
