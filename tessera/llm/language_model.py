@@ -31,10 +31,11 @@ from tessera.llm.words import chunks, mix, per_text, split_words
 CLASSES = 32
 SLOTS = 1 << 13
 BATCH_TOKENS = 1 << 13
-#: Choices within a class and weights for them grow with the counted vocabulary, up to what every task can hold (8 MB).
-WORDS_PER_LEAF = 8
-MOST_CHOICES = 15
-WORD_SLOTS = (1 << 16, 1 << 20)
+#: Choices within a class and weights for them grow with the counted vocabulary, up to 1 MB in all,
+#: as the driver averages them and every task holds them.
+WORDS_PER_LEAF = 32
+MOST_CHOICES = 12
+WORD_SLOTS = (1 << 14, 1 << 17)
 #: No more words than this can each make up 1/COMMON_SHARE of the tokens.
 COMMON_SHARE = 1_000_000
 _END = np.uint64(0x5EED0E0F7E47)
@@ -99,7 +100,7 @@ class Priors:
             odds[:, nodes:2 * nodes] = np.log(halves[:, :, 1] / halves[:, :, 0])
             masses = halves.sum(axis=2)
         least, most = WORD_SLOTS
-        return cls(np.log(total / total.sum()).astype(np.float32), odds.ravel(), min(most, max(least, 1 << (words // 4).bit_length())))
+        return cls(np.log(total / total.sum()).astype(np.float32), odds.ravel(), min(most, max(least, 1 << (words // 16).bit_length())))
 
     @property
     def choices(self) -> int:
