@@ -82,10 +82,12 @@ def _log_classes(weights: np.ndarray, prior: np.ndarray, slots: np.ndarray) -> n
 class Priors:
     """The unigram model in the factors of the full one.
 
-    ``classes`` holds log probabilities; ``odds`` the log odds of each choice, for each class as a heap.
+    ``classes`` holds log probabilities, ``leaves`` those of all choices together within each class, and
+    ``odds`` the log odds of each choice, for each class as a heap.
     """
 
     classes: np.ndarray
+    leaves: np.ndarray
     odds: np.ndarray
     word_slots: int
 
@@ -93,6 +95,7 @@ class Priors:
     def from_masses(cls, masses: np.ndarray, words: int) -> Priors:
         """``masses`` has a row for each class and in it the smoothed counts behind each outcome of the choices."""
         total = masses.sum(axis=1)
+        leaves = np.log(masses / total[:, None]).astype(np.float32).ravel()
         odds = np.zeros(masses.shape, np.float32)
         while masses.shape[1] > 1:
             halves = masses.reshape(len(masses), -1, 2)
@@ -100,26 +103,22 @@ class Priors:
             odds[:, nodes:2 * nodes] = np.log(halves[:, :, 1] / halves[:, :, 0])
             masses = halves.sum(axis=2)
         least, most = WORD_SLOTS
-        return cls(np.log(total / total.sum()).astype(np.float32), odds.ravel(), min(most, max(least, 1 << (words // 16).bit_length())))
+        return cls(np.log(total / total.sum()).astype(np.float32), leaves, odds.ravel(), min(most, max(least, 1 << (words // 16).bit_length())))
 
     @property
     def choices(self) -> int:
         return (len(self.odds) // CLASSES).bit_length() - 1
 
     def way(self, tokens: np.ndarray, classes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token and choice: the node, which way the token goes (0 or 1), and the slots of both context features."""
+        """For every token and choice the node and which way the token goes (0 or 1); and the same for each context feature's slots."""
         levels = np.arange(self.choices)
         leaf = (tokens & ((1 << self.choices) - 1))[:, None]
         node = (classes[:, None] << self.choices) + (1 << levels) + (leaf >> (self.choices - levels))
         bit = (leaf >> (self.choices - 1 - levels)) & 1
-        keys = (words[:, None, :] ^ (node * 0x9E3779B97F4A7)[:, :, None]).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        keys = (words.T[:, :, None] ^ (node * 0x9E3779B97F4A7)).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         return node, bit, (keys >> np.uint64(65 - self.word_slots.bit_length())).astype(np.int64)
 
 
-def _log_choice(bit: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    return -np.logaddexp(0, np.where(bit == 1, -odds, odds))
-
-
 def context_gain(weights: np.ndarray, priors: Priors, tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How much likelier context makes each token than its count alone, as a natural logarithm."""
     slots, words = context_features(tokens, classes, first)
@@ -129,9 +128,11 @@ def context_gain(weights: np.ndarray, priors: Priors, tokens: np.ndarray, classe
         part = slice(i, i + BATCH_TOKENS)
         y = classes[part]
         node, bit, cells = priors.way(tokens[part], y, words[part])
-        odds = priors.odds[node]
+        odds = priors.odds[node] + by_word[cells[0]] + by_word[cells[1]]
+        against = 1 + np.exp(np.clip(np.where(bit == 1, -odds, odds), -40, 40))  # so that the product stays finite
+        leaf = (y << priors.choices) + (tokens[part] & ((1 << priors.choices) - 1))
         gain[part] = (_log_classes(by_class, priors.classes, slots[part])[np.arange(len(y)), y] - priors.classes[y]
-                      + (_log_choice(bit, odds + by_word[cells].sum(axis=2)) - _log_choice(bit, odds)).sum(axis=1))
+                      - np.log(against.prod(axis=1, dtype=float)) - priors.leaves[leaf])
     return gain
 
 
@@ -166,8 +167,9 @@ class Descent:
 
     def _learn_choices(self, tokens: np.ndarray, classes: np.ndarray, words: np.ndarray) -> None:
         node, bit, cells = self.priors.way(tokens, classes, words)
-        error = 1 / (1 + np.exp(-(self.priors.odds[node] + self.by_word[cells].sum(axis=2)))) - bit
-        gradient = np.bincount(cells.ravel(), np.repeat(error.ravel(), 2), len(self.by_word)).astype(np.float32)
+        odds = self.priors.odds[node] + self.by_word[cells[0]] + self.by_word[cells[1]]
+        error = 1 / (1 + np.exp(-odds)) - bit
+        gradient = np.bincount(cells.ravel(), np.tile(error.ravel(), 2), len(self.by_word)).astype(np.float32)
         self.word_squares += gradient ** 2
         self.by_word -= self.rate * gradient / np.sqrt(self.word_squares)
 

@@ -242,8 +242,7 @@ def test_model_probabilities_add_up_to_one():
     for c in range(language_model.CLASSES):
         for leaf in range(8):
             tokens, classes, first = np.array([77, 123, leaf]), np.array([4, 9, c]), np.array([0, 3])
-            node, bit, _ = priors.way(tokens[2:], classes[2:], np.zeros((1, 2), np.int64))
-            unigram = priors.classes[c] + language_model._log_choice(bit, priors.odds[node]).sum()
+            unigram = priors.classes[c] + priors.leaves[c * 8 + leaf]
             total += math.exp(unigram + language_model.context_gain(weights, priors, tokens, classes, first)[2])
     assert math.isclose(total, 1, rel_tol=1e-4)
 
