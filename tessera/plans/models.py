@@ -10,13 +10,15 @@
 
 Training uses every eligible row; there is no sampling.  Missing numeric
 inputs become a sentinel plus a missing flag, missing categories a category of
-their own.  ``holdout_split`` separates evaluation rows by a hash of their key,
+their own.  The forests see a category as the mean label of its rows, so their
+cost does not grow with the number of publishers.  ``holdout_split`` separates evaluation rows by a hash of their key,
 so every platform of a title falls on the same side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,13 +26,12 @@ from pyspark.ml.feature import (
     IDF,
     HashingTF,
     IndexToString,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.sketches import hash_fraction
@@ -48,16 +49,47 @@ def _prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _attribute_pipeline(numeric: Sequence[str], label: str, seed: int) -> Pipeline:
-    stages = []
+#: Parts of the training rows; a row's categories get their means from the other parts only.
+FOLDS = 5
+#: A category's mean counts as if so many rows with the overall mean belonged to it.
+PRIOR_ROWS = 20
+
+
+@dataclass
+class AttributeModel:
+    """A random forest and, per categorical attribute, the mean label of each category."""
+
+    forest: PipelineModel
+    means: dict[str, DataFrame]
+    overall: float
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.forest.transform(_with_means(rows, self.means, self.overall)).drop(*[f"{c}_mean" for c in CATEGORICAL])
+
+
+def _with_means(rows: DataFrame, means: dict[str, DataFrame], overall: float, on: Sequence[str] = ()) -> DataFrame:
+    """Add each category's mean label; a category without one gets the overall mean."""
+    for c, table in means.items():
+        rows = rows.join(table, [c, *on], "left").withColumn(f"{c}_mean", F.coalesce(f"{c}_mean", F.lit(overall)))
+    return rows
+
+
+def _fit_attributes(train: DataFrame, numeric: Sequence[str], label: str, seed: int) -> AttributeModel:
+    numbers = [f"{c}_{s}" for c in numeric for s in ("value", "missing")]
+    rows = train.select(*CATEGORICAL, *numbers, label, F.floor(hash_fraction(LISTING_KEY, seed) * FOLDS).alias("_fold"))
+    overall = rows.agg(F.avg(label)).first()[0] or 0.0
+    means, others = {}, {}
     for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_vec", handleInvalid="keep"))
-    inputs = [f"{c}_vec" for c in CATEGORICAL] + [f"{c}_{s}" for c in numeric for s in ("value", "missing")]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="_prediction",
-                                        numTrees=100, maxDepth=8, minInstancesPerNode=20, seed=seed))
-    return Pipeline(stages=stages)
+        sums = rows.groupBy(c, "_fold").agg(F.sum(label).alias("_sum"), F.count(label).alias("_rows"))
+        whole = Window.partitionBy(c)
+        others[c] = sums.select(c, "_fold", ((F.sum("_sum").over(whole) - F.col("_sum") + PRIOR_ROWS * overall)
+                                             / (F.sum("_rows").over(whole) - F.col("_rows") + PRIOR_ROWS)).alias(f"{c}_mean"))
+        means[c] = sums.groupBy(c).agg(((F.sum("_sum") + PRIOR_ROWS * overall) / (F.sum("_rows") + PRIOR_ROWS)).alias(f"{c}_mean")).checkpoint()
+    forest = Pipeline(stages=[
+        VectorAssembler(inputCols=[f"{c}_mean" for c in CATEGORICAL] + numbers, outputCol="features"),
+        RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="_prediction",
+                              numTrees=100, maxDepth=8, minInstancesPerNode=20, seed=seed)])
+    return AttributeModel(forest.fit(_with_means(rows, others, overall, on=["_fold"])), means, overall)
 
 
 def holdout_split(df: DataFrame, key: Sequence[str], fraction: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -77,11 +109,11 @@ def sales_training_rows(silver: DataFrame) -> DataFrame:
                      SALES_FEATURES).withColumn("_label", F.log1p("total_sales"))
 
 
-def fit_sales_model(train: DataFrame, seed: int = 11) -> PipelineModel:
-    return _attribute_pipeline(SALES_FEATURES, "_label", seed).fit(train)
+def fit_sales_model(train: DataFrame, seed: int = 11) -> AttributeModel:
+    return _fit_attributes(train, SALES_FEATURES, "_label", seed)
 
 
-def predict_sales(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_sales(model: AttributeModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(_prepared(rows, SALES_FEATURES))
     return scored.select(*LISTING_KEY, F.greatest(F.expm1("_prediction"), F.lit(0.0)).alias("predicted_sales"))
 
@@ -103,11 +135,11 @@ def score_training_rows(silver: DataFrame) -> DataFrame:
         "_label", F.col("critic_score"))
 
 
-def fit_score_model(train: DataFrame, seed: int = 13) -> PipelineModel:
-    return _attribute_pipeline(SCORE_FEATURES, "_label", seed).fit(train)
+def fit_score_model(train: DataFrame, seed: int = 13) -> AttributeModel:
+    return _fit_attributes(train, SCORE_FEATURES, "_label", seed)
 
 
-def predict_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_scores(model: AttributeModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(_prepared(rows, SCORE_FEATURES))
     clipped = F.least(F.greatest(F.col("_prediction"), F.lit(0.0)), F.lit(10.0))
     return scored.select(*LISTING_KEY, clipped.alias("predicted_score"))

@@ -48,3 +48,14 @@ def test_genre_model_beats_the_majority_class(silver):
     r = model.transform(held).agg(F.avg((F.col("predicted_genre") == F.col("genre")).cast("double")).alias("acc"),
                                   F.avg((F.col("genre") == F.lit(top)).cast("double")).alias("base")).first()
     assert r["acc"] >= r["base"] + 0.10
+
+
+def _attributes(spark, publishers):
+    rows = [(f"t{i}", "PC", "PC", "Action", f"p{i % publishers}", 2000 + i % 20, float(i % 7), float(i % 9)) for i in range(400)]
+    return spark.createDataFrame(rows, "title string, platform_code string, platform_family string, genre string, "
+                                       "publisher_group string, release_year int, total_sales double, critic_score double")
+
+
+def test_score_model_does_not_widen_with_the_publishers(spark):
+    few, many = (models.fit_score_model(models.score_training_rows(_attributes(spark, n))) for n in (3, 200))
+    assert few.forest.stages[-1].numFeatures == many.forest.stages[-1].numFeatures
