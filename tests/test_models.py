@@ -59,3 +59,8 @@ def _attributes(spark, publishers):
 def test_score_model_does_not_widen_with_the_publishers(spark):
     few, many = (models.fit_score_model(models.score_training_rows(_attributes(spark, n))) for n in (3, 200))
     assert few.forest.stages[-1].numFeatures == many.forest.stages[-1].numFeatures
+
+
+def test_sales_model_does_not_widen_with_the_publishers(spark):
+    few, many = (models.fit_sales_model(models.sales_training_rows(_attributes(spark, n))) for n in (3, 200))
+    assert few.forest.stages[-1].numFeatures == many.forest.stages[-1].numFeatures
