@@ -159,8 +159,12 @@ def genre_training_rows(silver: DataFrame) -> DataFrame:
 
 
 def fit_genre_model(train: DataFrame) -> PipelineModel:
-    """Title words → TF-IDF → multinomial logistic regression; predicts a training genre."""
+    """Title words → TF-IDF → multinomial logistic regression; predicts a training genre.
+
+    Each step of the regression sends one set of weights per partition, so there are no more partitions than cores.
+    """
     labels = StringIndexer(inputCol="genre", outputCol="_label").fit(train)
+    train = train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     words = Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="_words", pattern="(?U)[^\\p{L}\\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
