@@ -12,6 +12,7 @@ from tessera.plans import verified
 from tessera.plans.deltas import DeltaSilver
 from tessera.plans.pipeline import SalesMart
 from tessera.plans.schema import RAW_COLUMNS
+from tessera.plans.silver import best_listings, best_listings_of_files, cleanse_listings
 from tessera.sources.tables import Warehouse
 
 
@@ -74,3 +75,10 @@ def test_damaged_files_wait_until_they_are_delivered_intact(spark, scratch, ware
     write("cut.csv", "CDE")
     for _ in range(2):
         assert load() == (sorted([*first, *((t, "verified") for t in "CDE")]), [("cut.csv", declared["cut.csv"])])
+
+
+def test_lineage_texts_join_after_the_best_rows_are_found(spark, small):
+    bronze = SalesMart.from_folder(spark, small).bronze
+    unlisted = bronze.limit(40).withColumns({"file_id": F.lit(None).cast("bigint"), "source_file": F.lit("b.csv"), "license": F.lit(None).cast("string")})
+    cleansed = cleanse_listings(bronze.unionByName(unlisted).unionByName(unlisted.withColumn("source_file", F.lit("a.csv"))))
+    assert same(best_listings_of_files(cleansed), best_listings(cleansed))
