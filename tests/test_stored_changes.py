@@ -45,6 +45,17 @@ def test_deltas_hold_changes_only_and_read_like_a_rebuild(spark, small, warehous
     assert same(silver.read(), mart.silver) and silver.report().count() == len(files)
 
 
+def test_files_loaded_together_store_the_same_as_one_by_one(spark, small, warehouse):
+    mart = SalesMart.from_folder(spark, small)
+    files = [r[0] for r in mart.listings.select("file_id").distinct().orderBy("file_id").collect()]
+    single, joint = (DeltaSilver(warehouse, mart.platforms, mart.publisher_groups, name) for name in ("single", "joint"))
+    for file_id in files:
+        single.load(mart.bronze.where(F.col("file_id") == file_id), file_id)
+    for _ in range(2):  # the second time stores nothing
+        joint.load_files(mart.bronze, files)
+    assert same(joint.report(), single.report()) and same(joint.read(), single.read())
+
+
 def test_damaged_files_wait_until_they_are_delivered_intact(spark, scratch, warehouse):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
