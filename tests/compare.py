@@ -10,12 +10,13 @@ from collections import Counter
 import duckdb
 
 INPUT_TABLES = ("game_listings", "feed_files", "platform_codes", "publisher_groups", "platform_generations")
+TEXT_TABLES = ("documents", "benchmark")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, *(t for t in TEXT_TABLES if t in sql)):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
