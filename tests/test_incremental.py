@@ -118,3 +118,15 @@ def test_load_time_is_one_instant(spark):
     moment = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)
     got = spark.range(3).select(load_time(moment).alias("t")).distinct().collect()
     assert len(got) == 1
+
+
+def test_batch_without_better_rows_rewrites_nothing(spark, small, scratch):
+    mart = SalesMart.from_folder(spark, small)
+    wh = Warehouse(spark, scratch, {k: f"same_{k}" for k in ("bronze", "silver", "gold", "reports")})
+
+    def upsert():
+        changed, previous = incremental.upsert_silver(spark, wh, mart.bronze, mart.platforms, mart.publisher_groups, buckets=2)
+        return changed.count(), previous.count(), sorted(incremental.upserted_silver(wh).inputFiles())
+
+    first, again = upsert(), upsert()
+    assert first[0] > 0 and again == (0, 0, first[2])
