@@ -93,3 +93,18 @@ def test_publisher_hhi(spark):
     got = {r["year_id"]: r for r in reports.publisher_hhi_by_year(flat(spark, rows)).collect()}
     assert got[2001]["hhi"] == 5000.0 and got[2001]["publishers"] == 2 and got[2001]["top_publisher"] == "A"
     assert got[2002]["hhi"] == 10000.0 and got[2002]["top_share_pct"] == 100.0 and got[2002]["market_sales"] == 4.0
+
+
+def test_sales_cube_counts_titles_once_per_group_and_moves_them_once(spark):
+    rows = [("A", "1990", "PC", "Action", None, 1.0), ("A", "1990", "PC", None, None, 2.0), ("A", "2000", "PC", "Action", "G", 0.5),
+            (None, "1990", "PC", "Action", "G", 4.0), ("B", "1990", "Phone", "Action", "G", None)]
+    flat = spark.createDataFrame(rows, "title string, decade string, platform_family string, genre string, publisher_group string, total_sales double")
+    cube = reports.sales_cube(flat)
+    found = {(r["grouped_by"], r["decade"], r["genre"]): (r["listings"], r["titles"], r["sales"])
+             for r in cube.where("grouped_by in ('', 'decade', 'genre')").collect()}
+    assert found == {("", None, None): (4, 1, 7.5), ("decade", "1990", None): (3, 1, 7.0), ("decade", "2000", None): (1, 1, 0.5),
+                     ("genre", None, "Action"): (3, 1, 5.5), ("genre", None, None): (1, 1, 2.0)}
+    assert cube.groupBy("grouped_by").count().count() == 16
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(moved) == 2 and sum("title" in line for line in moved) == 1
