@@ -11,7 +11,9 @@
 Training uses every eligible row; there is no sampling.  Missing numeric
 inputs become a sentinel plus a missing flag, missing categories a category of
 their own.  The forests see a category as the mean label of its rows, so their
-cost does not grow with the number of publishers.  ``holdout_split`` separates evaluation rows by a hash of their key,
+cost does not grow with the number of publishers, and learn rows with equal
+features as one row with a weight, so it grows more slowly than the number of
+rows.  ``holdout_split`` separates evaluation rows by a hash of their key,
 so every platform of a title falls on the same side.
 """
 
@@ -53,6 +55,10 @@ def _prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 FOLDS = 5
 #: A category's mean counts as if so many rows with the overall mean belonged to it.
 PRIOR_ROWS = 20
+#: A category's mean is kept to this part of the labels' standard deviation, so that many rows have equal features.
+MEAN_STEP = 0.05
+#: A leaf of a tree holds at least so many rows.
+LEAF_ROWS = 20
 
 
 @dataclass
@@ -62,22 +68,34 @@ class AttributeModel:
     forest: PipelineModel
     means: dict[str, DataFrame]
     overall: float
+    step: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.forest.transform(_with_means(rows, self.means, self.overall)).drop(*[f"{c}_mean" for c in CATEGORICAL])
+        return self.forest.transform(_with_means(rows, self.means, self.overall, self.step)).drop(*[f"{c}_mean" for c in CATEGORICAL])
 
 
-def _with_means(rows: DataFrame, means: dict[str, DataFrame], overall: float, on: Sequence[str] = ()) -> DataFrame:
-    """Add each category's mean label; a category without one gets the overall mean."""
+def _with_means(rows: DataFrame, means: dict[str, DataFrame], overall: float, step: float, on: Sequence[str] = ()) -> DataFrame:
+    """Add each category's mean label as a number of steps; a category without one gets the overall mean."""
     for c, table in means.items():
-        rows = rows.join(table, [c, *on], "left").withColumn(f"{c}_mean", F.coalesce(f"{c}_mean", F.lit(overall)))
+        rows = rows.join(table, [c, *on], "left").withColumn(f"{c}_mean", F.round(F.coalesce(f"{c}_mean", F.lit(overall)) / step))
     return rows
 
 
+def merge_alike(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One row for all rows with equal features: their mean label, and their number as ``_weight``.
+
+    A tree chooses its splits by weighted sums of labels, which are the same for the merged rows.
+    """
+    merged = rows.groupBy(*features).agg(F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias("_weight"))
+    # Trees draw rows by their position, so a fixed order gives the same forest each time.
+    return merged.sortWithinPartitions(*features)
+
+
 def _fit_attributes(train: DataFrame, numeric: Sequence[str], label: str, seed: int) -> AttributeModel:
     numbers = [f"{c}_{s}" for c in numeric for s in ("value", "missing")]
     rows = train.select(*CATEGORICAL, *numbers, label, F.floor(hash_fraction(LISTING_KEY, seed) * FOLDS).alias("_fold"))
-    overall = rows.agg(F.avg(label)).first()[0] or 0.0
+    count, overall, spread = rows.agg(F.count(label), F.avg(label), F.stddev_pop(label)).first()
+    overall, step = overall or 0.0, MEAN_STEP * (spread or 1.0)
     means, others = {}, {}
     for c in CATEGORICAL:
         sums = rows.groupBy(c, "_fold").agg(F.sum(label).alias("_sum"), F.count(label).alias("_rows"))
@@ -85,11 +103,13 @@ def _fit_attributes(train: DataFrame, numeric: Sequence[str], label: str, seed:
         others[c] = sums.select(c, "_fold", ((F.sum("_sum").over(whole) - F.col("_sum") + PRIOR_ROWS * overall)
                                              / (F.sum("_rows").over(whole) - F.col("_rows") + PRIOR_ROWS)).alias(f"{c}_mean"))
         means[c] = sums.groupBy(c).agg(((F.sum("_sum") + PRIOR_ROWS * overall) / (F.sum("_rows") + PRIOR_ROWS)).alias(f"{c}_mean")).checkpoint()
+    features = [f"{c}_mean" for c in CATEGORICAL] + numbers
     forest = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"{c}_mean" for c in CATEGORICAL] + numbers, outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="_prediction",
-                              numTrees=100, maxDepth=8, minInstancesPerNode=20, seed=seed)])
-    return AttributeModel(forest.fit(_with_means(rows, others, overall, on=["_fold"])), means, overall)
+        VectorAssembler(inputCols=features, outputCol="features"),
+        RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="_prediction", weightCol="_weight",
+                              numTrees=100, maxDepth=8, minWeightFractionPerNode=min(LEAF_ROWS / max(count, 1), 0.49), seed=seed)])
+    alike = merge_alike(_with_means(rows, others, overall, step, on=["_fold"]), features, label)
+    return AttributeModel(forest.fit(alike.checkpoint()), means, overall, step)
 
 
 def holdout_split(df: DataFrame, key: Sequence[str], fraction: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:

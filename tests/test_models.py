@@ -64,3 +64,9 @@ def test_score_model_does_not_widen_with_the_publishers(spark):
 def test_sales_model_does_not_widen_with_the_publishers(spark):
     few, many = (models.fit_sales_model(models.sales_training_rows(_attributes(spark, n))) for n in (3, 200))
     assert few.forest.stages[-1].numFeatures == many.forest.stages[-1].numFeatures
+
+
+def test_rows_with_equal_features_are_learned_as_one_weighted_row(spark):
+    rows = spark.createDataFrame([(1.0, 2000.0, 3.0), (1.0, 2000.0, 5.0), (2.0, 2000.0, 7.0)] * 50, "a double, b double, y double")
+    merged = models.merge_alike(rows, ["a", "b"], "y").collect()
+    assert sorted(tuple(r) for r in merged) == [(1.0, 2000.0, 4.0, 100.0), (2.0, 2000.0, 7.0, 50.0)]
