@@ -14,7 +14,7 @@ from tessera.plans.layouts import load_by_name
 from tessera.plans.pipeline import check_row_counts
 from tessera.plans.schema import RAW_COLUMNS
 from tessera.sources.checksums import file_checksums
-from tessera.sources.delimited import inspect_csv, read_header
+from tessera.sources.delimited import inspect_csv, read_header, read_raw_csv
 from tessera.sources.tables import Warehouse, table_detail
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -126,3 +126,12 @@ def test_only_the_header_line_is_read(scratch):
     with open(path, "wb") as file:  # cut short on purpose: reading to the end would fail
         file.write(packed[:len(packed) // 2])
     assert read_header(f"file:{path}") == ["a", "b"]
+
+
+def test_many_files_are_read_in_more_parts_than_there_are_cores(spark, scratch):
+    # made-up listing lines for the test
+    names = [f"f {i}+%.csv" if i % 2 else f"f+{i}.csv" for i in range(40)]
+    paths = [write(scratch, n, [HEADER, ",".join([n] * 14)]) for n in names]
+    rows = read_raw_csv(spark, paths, RAW_COLUMNS)
+    assert rows.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert sorted((r["title"], r["source_file"]) for r in rows.collect()) == sorted((n, n) for n in names)
